@@ -165,7 +165,7 @@ def document(h: Column, v: Column) -> Column:
         reason.isNull().alias("valid"),
         reason.alias("reason"),
         job_text.alias("job_id"),
-        F.when(_kind(field(v, "$.status")) == "STRING", text_field(v, "$.status")).alias("raw_status"),
+        text_field(v, "$.status").alias("raw_status"),
         text_field(v, "$.metadata.smiles").alias("smiles"),
         text_field(v, "$.metadata.inchi").alias("inchi"),
         text_field(v, "$.metadata.formula").alias("formula"),
