@@ -596,3 +596,24 @@ SELECT 'orphan_property', calculation_id, count(*) FROM calc_properties
 WHERE calculation_id IS NOT NULL AND calculation_id NOT IN (SELECT id FROM calculations WHERE id IS NOT NULL)
 GROUP BY calculation_id
 """
+
+# --------------------------------------------------------------------------- export
+
+
+def nest_completed(calcs: DataFrame, props: DataFrame) -> DataFrame:
+    """One record per COMPLETED calculations row with its properties as ``name -> {value, units}``.
+
+    A name repeated for one job keeps the greatest (value, units): NaN above
+    every number, NULL below.  Maps are built per job after a per-(job, name)
+    aggregation, so they hold one entry per property name.
+    """
+    entry = F.struct(F.col("property_value").cast("double").alias("value"), F.col("units").alias("units"))
+    per_name = (props.filter(F.col("calculation_id").isNotNull())
+                .groupBy("calculation_id", "property_name").agg(F.max(entry).alias("e")))
+    per_job = (per_name.groupBy("calculation_id")
+               .agg(F.map_from_entries(F.collect_list(F.struct("property_name", "e"))).alias("properties")))
+    done = calcs.filter(is_success(F.col("status"))).select("id", "smiles", "inchi", "formula", "calculation_type")
+    empty = F.create_map().cast("map<string,struct<value:double,units:string>>")
+    return (done.join(per_job, done["id"] == per_job["calculation_id"], "left")
+            .select("id", "smiles", "inchi", "formula", "calculation_type",
+                    F.coalesce(F.col("properties"), empty).alias("properties")))
