@@ -133,22 +133,22 @@ def upsert_calculations(calcs: DataFrame, flat: DataFrame) -> DataFrame:
     the status and completion time, which overwrite those of every stored row of
     that id even when NULL.  One aggregation and one full outer join.
     """
-    per_id = (flat.filter(F.col("id").isNotNull()).groupBy("id").agg(
+    per_id = (flat.filter(F.col("id").isNotNull()).groupBy(F.col("id").alias("_doc_id")).agg(
         F.min_by(F.struct(*_META), F.col("seq")).alias("_first"),
         F.max_by(F.struct("status", "completion_time"), F.col("seq")).alias("_last"))
         .withColumn("_present", F.lit(True)))
-    stored = calcs.withColumn("_stored", F.lit(True))
-    j = stored.join(per_id, stored["id"] == per_id["id"], "full_outer")
-    hit = F.coalesce(per_id["_present"], F.lit(False))
-    is_new = stored["_stored"].isNull()
+    stored = calcs.select(*[F.col(c).alias(f"_s_{c}") for c in CALCULATION_COLUMNS], F.lit(True).alias("_stored"))
+    j = stored.join(per_id, F.col("_s_id") == F.col("_doc_id"), "full_outer")
+    hit = F.coalesce(F.col("_present"), F.lit(False))
+    is_new = F.col("_stored").isNull()
     out = []
     for c in CALCULATION_COLUMNS:
         if c == "id":
-            out.append(F.coalesce(stored["id"], per_id["id"]).alias("id"))
+            out.append(F.coalesce(F.col("_s_id"), F.col("_doc_id")).alias("id"))
         elif c in ("status", "completion_time"):
-            out.append(F.when(hit, per_id["_last"][c]).otherwise(stored[c]).alias(c))
+            out.append(F.when(hit, F.col("_last")[c]).otherwise(F.col(f"_s_{c}")).alias(c))
         else:
-            out.append(F.when(is_new, per_id["_first"][c]).otherwise(stored[c]).alias(c))
+            out.append(F.when(is_new, F.col("_first")[c]).otherwise(F.col(f"_s_{c}")).alias(c))
     return j.select(*out)
 
 
@@ -157,9 +157,10 @@ def replace_properties(props: DataFrame, flat: DataFrame, exploded: DataFrame) -
 
     Rows with a NULL ``calculation_id`` never match an incoming id and are kept.
     """
-    last = flat.filter(F.col("id").isNotNull()).groupBy("id").agg(F.max("seq").alias("_last_seq"))
-    kept = props.join(last.select(F.col("id").alias("calculation_id")), "calculation_id", "left_anti")
-    new = exploded.join(last, (exploded["calculation_id"] == last["id"]) & (exploded["seq"] == last["_last_seq"]),
+    last = (flat.filter(F.col("id").isNotNull()).groupBy(F.col("id").alias("_doc_id"))
+            .agg(F.max("seq").alias("_last_seq")))
+    kept = props.join(last, F.col("calculation_id") == F.col("_doc_id"), "left_anti")
+    new = exploded.join(last, (F.col("calculation_id") == F.col("_doc_id")) & (F.col("seq") == F.col("_last_seq")),
                         "left_semi")
     return (kept.select("calculation_id", "property_name", F.col("property_value").cast("double").alias("property_value"),
                         "units")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import logging
+import sys
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from chemsift.operators import analytics as A
 from chemsift.operators import ingest as I
 from chemsift.operators import jobs as J
+from chemsift.operators.ordering import dense_index
 from chemsift.schemas import CALCULATION_COLUMNS, PROPERTY_COLUMNS
 from chemsift.session import run_dir
 from chemsift.sources.outputs import materialize, write_archive
@@ -19,9 +20,6 @@ from chemsift.sources.queue import write_pending as _write_pending
 from chemsift.sources.store import Store
 from chemsift.sources.tables import Tables, table_path
 
-log = logging.getLogger("chemsift")
-
-
 @dataclass
 class CollectionOutput:
     calculations: DataFrame
@@ -43,13 +41,15 @@ def apply_collection(store: Store, parsed: DataFrame, version: int, out_dir: str
     queue = store.read("pending_queue", below=version)
     calcs = store.read("calculations", below=version)
     props = store.read("calc_properties", below=version)
-    finishing = J.finishing_responses(queue, parsed)
+    # The only pass over the poll log: one finishing response per finished queued job.
+    finishing = materialize(J.finishing_responses(queue, parsed), f"{out_dir}/finishing/v{version:09d}")
     docs = I.response_documents(finishing)
     flat = I.flatten_calculations(docs)
     exploded = I.explode_properties(docs)
     new_calcs = I.upsert_calculations(calcs, flat)
     new_props = I.replace_properties(props, flat, exploded)
-    new_queue = J.write_pending_rows(J.reconcile_pending(queue, parsed))
+    still_pending = queue.join(finishing.select("job_id"), "job_id", "left_anti")
+    new_queue = dense_index(still_pending, "pos", name="_new").select(F.col("_new").alias("pos"), "job_id")
     archive = write_archive(J.archive_rows(finishing), f"{out_dir}/archive/v{version:09d}")
     rejects = I.document_rejects(finishing.filter(F.col("kind") == "invalid"))
     quarantine = materialize(rejects, f"{out_dir}/quarantine/v{version:09d}")
@@ -67,8 +67,7 @@ def collect_results(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Store(spark, f"{out_dir}/store", base=data_dir)
     out = apply_collection(store, I.parse_responses(t.responses), 1, out_dir)
     s = out.summary.first()
-    log.info("store summary: %s", s.asDict() if s else {})
-    print(f"store summary: {s.asDict() if s else {}}")
+    print(f"store summary: {s.asDict() if s else {}}", file=sys.stderr)
     return out.calculations
 
 

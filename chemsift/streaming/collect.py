@@ -18,15 +18,13 @@ from chemsift.operators import ingest as I
 from chemsift.plans.collection import apply_collection
 from chemsift.session import run_dir
 from chemsift.sources.store import Store
+from chemsift.streaming.monitors import file_stream
 
 
-def start_collect_stream(spark: SparkSession, responses_path: str, store: Store, out_dir: str,
-                         checkpoint: str, max_files_per_trigger: int | None = None):
+def start_collect_stream(spark: SparkSession, folder: str, store: Store, out_dir: str, checkpoint: str,
+                         name_glob: str | None = None, max_files_per_trigger: int | None = None):
     """Start the stream (trigger: all available data, then stop) and return the query handle."""
-    reader = spark.readStream.schema(schemas.RESPONSES)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(responses_path)
+    stream = file_stream(spark, schemas.RESPONSES, folder, name_glob, max_files_per_trigger)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         apply_collection(store, I.parse_responses(batch), batch_id + 1, out_dir)
@@ -41,6 +39,6 @@ def collect_results_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the collection stream over the data folder's poll log; returns the final calculations store."""
     out = run_dir(spark, "collect_results_stream")
     store = Store(spark, f"{out}/store", base=data_dir)
-    q = start_collect_stream(spark, f"{data_dir.rstrip('/')}/responses.parquet", store, out, f"{out}/checkpoint")
+    q = start_collect_stream(spark, data_dir, store, out, f"{out}/checkpoint", "responses.parquet")
     q.awaitTermination()
     return store.read("calculations")

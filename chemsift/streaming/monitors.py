@@ -19,17 +19,26 @@ def _run(query) -> None:
     query.awaitTermination()
 
 
-def start_status_counts(spark: SparkSession, responses_path: str, out: str, checkpoint: str,
-                        max_files_per_trigger: int | None = None):
+def file_stream(spark: SparkSession, schema, folder: str, name_glob: str | None = None,
+                max_files_per_trigger: int | None = None) -> DataFrame:
+    """A parquet file stream over ``folder``, optionally only the entries matching ``name_glob``."""
+    reader = spark.readStream.schema(schema)
+    if name_glob:
+        reader = reader.option("pathGlobFilter", name_glob)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(folder)
+
+
+def start_status_counts(spark: SparkSession, folder: str, out: str, checkpoint: str,
+                        name_glob: str | None = None, max_files_per_trigger: int | None = None):
     """Running count of responses per classified status (a stateful aggregation).
 
     The state store under the checkpoint holds one counter per status; the sink
     rewrites ``batch_id=<n>`` with the complete counts, so replays are harmless.
     """
-    reader = spark.readStream.schema(schemas.RESPONSES)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    parsed = I.parse_responses(reader.parquet(responses_path)).select("status")
+    source = file_stream(spark, schemas.RESPONSES, folder, name_glob, max_files_per_trigger)
+    parsed = I.parse_responses(source).select("status")
     counts = parsed.groupBy("status").agg(F.count(F.lit(1)).alias("responses"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -50,23 +59,22 @@ def read_status_counts(spark: SparkSession, out: str) -> DataFrame:
 
 def stream_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_dir(spark, "stream_status_counts")
-    _run(start_status_counts(spark, f"{data_dir.rstrip('/')}/responses.parquet", f"{out}/counts", f"{out}/checkpoint"))
+    _run(start_status_counts(spark, data_dir, f"{out}/counts", f"{out}/checkpoint", "responses.parquet"))
     return read_status_counts(spark, f"{out}/counts")
 
 
-def start_hourly_completions(spark: SparkSession, responses_path: str, out: str, checkpoint: str,
-                             max_files_per_trigger: int | None = None):
+def start_hourly_completions(spark: SparkSession, folder: str, out: str, checkpoint: str,
+                             name_glob: str | None = None, max_files_per_trigger: int | None = None):
     """Terminal responses per hour of poll time, with a watermark that bounds the window state.
 
     Update mode emits the new totals of every window a batch touched; the sink
     keeps them per batch id and the reader takes each window's latest totals.
     """
-    reader = spark.readStream.schema(schemas.RESPONSES)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    parsed = I.parse_responses(reader.parquet(responses_path)).filter(F.col("terminal"))
-    counts = (parsed.withWatermark("polled_at", LATE_ROWS)
-              .groupBy(F.window("polled_at", "1 hour"))
+    source = file_stream(spark, schemas.RESPONSES, folder, name_glob, max_files_per_trigger)
+    parsed = (I.parse_responses(source).filter(F.col("terminal"))
+              .withColumn("_event_time", F.col("polled_at").cast("timestamp")))
+    counts = (parsed.withWatermark("_event_time", LATE_ROWS)
+              .groupBy(F.window("_event_time", "1 hour"))
               .agg(F.count_if(is_success(F.col("status"))).alias("completed"),
                    F.count_if(is_failure(F.col("status"))).alias("failed")))
 
@@ -87,22 +95,18 @@ def read_hourly_completions(spark: SparkSession, out: str) -> DataFrame:
 
 def stream_hourly_completions(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_dir(spark, "stream_hourly_completions")
-    _run(start_hourly_completions(spark, f"{data_dir.rstrip('/')}/responses.parquet", f"{out}/hourly",
-                                  f"{out}/checkpoint"))
+    _run(start_hourly_completions(spark, data_dir, f"{out}/hourly", f"{out}/checkpoint", "responses.parquet"))
     return read_hourly_completions(spark, f"{out}/hourly")
 
 
-def start_archive_stream(spark: SparkSession, files_path: str, out: str, checkpoint: str,
-                         max_files_per_trigger: int | None = None):
+def start_archive_stream(spark: SparkSession, folder: str, out: str, checkpoint: str,
+                         name_glob: str | None = None, max_files_per_trigger: int | None = None):
     """Archive valid result files as they arrive; invalid ones go to quarantine.
 
     Each batch writes ``archive/batch_id=<n>/status=<s>``; the archive view keeps,
     per job, the file with the greatest (modified_at, path).
     """
-    reader = spark.readStream.schema(schemas.RESULT_FILES)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = reader.parquet(files_path)
+    files = file_stream(spark, schemas.RESULT_FILES, folder, name_glob, max_files_per_trigger)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         docs = I.file_documents(batch)
@@ -126,5 +130,5 @@ def read_archive(spark: SparkSession, out: str) -> DataFrame:
 
 def stream_archive_results(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_dir(spark, "stream_archive_results")
-    _run(start_archive_stream(spark, f"{data_dir.rstrip('/')}/result_files.parquet", out, f"{out}/checkpoint"))
+    _run(start_archive_stream(spark, data_dir, out, f"{out}/checkpoint", "result_files.parquet"))
     return read_archive(spark, out)
