@@ -16,8 +16,7 @@ def materialize(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> D
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path) if not partition_by else \
-        df.sparkSession.read.parquet(path).select(*df.columns)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def write_archive(rows: DataFrame, path: str) -> DataFrame:
