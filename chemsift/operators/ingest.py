@@ -28,9 +28,9 @@ _META = ["smiles", "inchi", "formula", "calculation_type", "submission_time"]
 
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Poll responses with their classification (status, terminal, error) and parsed document."""
-    df = (responses.withColumn("_h", D.header(F.col("body")))
-          .withColumn("_v", D.strict(F.col("body"))))
     transport = F.col("transport_error").isNotNull()
+    df = (responses.withColumn("_h", D.header(F.col("body")))
+          .withColumn("_v", F.when(~transport, D.strict(F.col("body")))))
     ok = D.parseable(F.col("_h"))
     status = F.when(transport | ~ok, F.lit("ERROR")).otherwise(D.header_status(F.col("_h")))
     error = (F.when(transport, F.col("transport_error"))
@@ -96,19 +96,14 @@ def document_rejects(parsed: DataFrame) -> DataFrame:
 
 def flatten_calculations(docs: DataFrame) -> DataFrame:
     """One calculations row per valid document or failure; invalid documents give none."""
-    failure = F.col("kind") == "failure"
-
-    def meta(name):
-        return F.when(~failure, F.col(f"doc.{name}"))
-
+    # A failure has no strict parse, so its document fields are NULL already
+    # and its classified status is ERROR; only the id falls back to the polled one.
     return (docs.filter(F.col("kind").isin("valid", "failure"))
-            .select("seq",
-                    F.when(failure, F.col("job_id")).otherwise(F.col("doc.job_id")).alias("id"),
-                    meta("smiles").alias("smiles"), meta("inchi").alias("inchi"), meta("formula").alias("formula"),
-                    meta("calculation_type").alias("calculation_type"),
-                    F.when(failure, F.lit("ERROR")).otherwise(F.col("status")).alias("status"),
-                    meta("submission_time").alias("submission_time"),
-                    meta("completion_time").alias("completion_time")))
+            .select("seq", F.coalesce(F.col("doc.job_id"), F.col("job_id")).alias("id"),
+                    F.col("doc.smiles").alias("smiles"), F.col("doc.inchi").alias("inchi"),
+                    F.col("doc.formula").alias("formula"), F.col("doc.calculation_type").alias("calculation_type"),
+                    "status", F.col("doc.submission_time").alias("submission_time"),
+                    F.col("doc.completion_time").alias("completion_time")))
 
 
 def explode_properties(docs: DataFrame, strict: bool = False) -> DataFrame:
@@ -117,7 +112,7 @@ def explode_properties(docs: DataFrame, strict: bool = False) -> DataFrame:
     ``strict`` keeps only objects with a ``value`` key; otherwise bare numbers
     and booleans count too.  Values are rounded to 32-bit float.
     """
-    entries = (docs.filter(F.col("kind") == "valid")
+    entries = (docs.filter(F.col("doc.valid"))
                .select("seq", F.col("doc.job_id").alias("calculation_id"),
                        F.explode(F.col("doc.properties")).alias("property_name", "_e")))
     ev = D.entry_value(F.col("_e"), strict)
