@@ -2,22 +2,17 @@
 
 from __future__ import annotations
 
-import re
-import string
-
 import numpy as np
 import xxhash
 
-LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
-OTHER_BLANKS = re.compile(r"[\t-\r]")
 MOST_WORDS = 1_000_000
 
 
 class _WordHashes(dict):
-    def __missing__(self, word: str) -> int:
+    def __missing__(self, word: bytes) -> int:
         if len(self) >= MOST_WORDS:
             self.clear()
-        self[word] = value = xxhash.xxh3_64_intdigest(word.encode("utf-8", "surrogatepass"))
+        self[word] = value = xxhash.xxh3_64_intdigest(word)
         return value
 
 
@@ -37,9 +32,8 @@ def shingle_set(text: str | None, width: int = 5) -> np.ndarray:
     Words are what stands between characters of ``[\\x20\\x09-\\x0D]``.  Fewer than ``width`` words make one
     shingle; no words, an empty set.
     """
-    text = OTHER_BLANKS.sub(" ", text or "")
-    text = text.lower() if text.isascii() else text.translate(LOWER)
-    words = [word for word in text.split(" ") if word]
+    # On bytes, lower() and split() know ASCII alone.
+    words = (text or "").encode("utf-8", "surrogatepass").lower().split()
     if not words:
         return np.zeros(0, np.uint64)
     codes = np.fromiter(map(_hashes.__getitem__, words), np.uint64, len(words))
