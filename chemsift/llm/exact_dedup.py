@@ -52,6 +52,8 @@ def _rank(text: str, doc_id: str) -> Column:
 def remember(stream: DataFrame, checkpoint: str, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """Takes in all files that ``stream`` has now and returns what the state holds afterwards.
 
+    Each batch also writes the digests whose state it changed, so the state is read without opening its files again.
+
     One row per digest: ``digest``, ``group_size``, ``keep_id`` and ``locator`` (the file with the text that stays).
     Of equal texts the one with most code points stays, then the smallest id; rows without an id come last.
     Called again with the same ``checkpoint``, after a failure or when files have been added, it reads only
@@ -61,11 +63,16 @@ def remember(stream: DataFrame, checkpoint: str, text: str = "text", doc_id: str
     state = (stream.select(content_digest(F.col(text)).alias("digest"),
                            F.struct(_rank(text, doc_id).alias("rank"), F.col("_metadata.file_path").alias("locator")).alias("document"))
              .groupBy("digest").agg(F.count(F.lit(1)).alias("n"), F.min("document").alias("best")))
+    changes = f"{checkpoint}/changes"
+
+    def save(batch: DataFrame, number: int) -> None:
+        batch.select("digest", F.struct("n", "best").alias("held")).write.mode("overwrite").parquet(f"{changes}/batch={number}")
+
     with _state_on_disk(spark):
-        (state.writeStream.outputMode("update").format("noop").option("checkpointLocation", checkpoint)
+        (state.writeStream.outputMode("update").foreachBatch(save).option("checkpointLocation", f"{checkpoint}/progress")
          .trigger(availableNow=True).start().awaitTermination())
-        held = spark.read.format("statestore").load(checkpoint).select("key.*", "value.*").toDF("digest", "group_size", "best")
-    return held.select("digest", "group_size", F.col("best.rank.id").alias("keep_id"), F.col("best.locator").alias("locator"))
+    held = spark.read.parquet(changes).groupBy("digest").agg(F.max_by("held", "batch").alias("held")).select("digest", "held.*")
+    return held.select("digest", F.col("n").alias("group_size"), F.col("best.rank.id").alias("keep_id"), F.col("best.locator").alias("locator"))
 
 
 def compare_bytes(df: DataFrame, state: DataFrame, text: str = "text") -> None:
