@@ -24,12 +24,12 @@ _HEADER_SCHEMA = "job_id string, status variant, error string, _corrupt string"
 # then an optional 'Z' or UTC offset that is dropped (the written clock time is kept).
 _TIME_PATTERN = r"^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2}(\.\d+)?)(Z|[+-]\d{2}(:?\d{2})?)?$"
 
-REASONS = ("not_json", "no_job_id", "bad_time", "bad_value")
+_END = "end of document"
 
 
 def header(body: Column) -> Column:
     """Lenient parse of the top-level keys needed to classify a response."""
-    return F.from_json(body, _HEADER_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt"})
+    return F.from_json(body, _HEADER_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "false"})
 
 
 def parseable(h: Column) -> Column:
@@ -47,8 +47,14 @@ def header_status(h: Column) -> Column:
 
 
 def strict(body: Column) -> Column:
-    """Strict JSON parse into VARIANT; NULL for anything Python-only or malformed."""
-    return F.try_parse_json(body)
+    """Strict JSON parse into VARIANT; NULL for anything Python-only or malformed, text after the document too.
+
+    The parser stops after one value, so the body is read as the first of two array elements: the second shows that
+    nothing else followed.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{_END}"]'))).try_cast("array<variant>")
+    whole = F.filter(F.array(wrapped), lambda x: (F.size(x) == 2) & (F.try_variant_get(x[1], "$", "string") == _END))
+    return F.get(F.get(whole, F.lit(0)), F.lit(0))
 
 
 def _kind(v: Column) -> Column:

@@ -460,22 +460,14 @@ FROM v GROUP BY formula
 """
 
 
-def approx_distinct_molecules(calcs: DataFrame, exact_below: int = 1000, rsd: float = 0.01) -> DataFrame:
-    """Distinct non-NULL smiles per calculation type: a HyperLogLog++ estimate, exact for small groups.
+def approx_distinct_molecules(calcs: DataFrame, log_entries: int = 14) -> DataFrame:
+    """Distinct non-NULL smiles per calculation type, estimated by one theta sketch each.
 
-    Types whose estimate is under ``exact_below`` are recounted exactly over
-    their own rows only, so small groups are never off by a hash collision while
-    large ones cost one sketch each.
+    A sketch keeps up to ``2 ** log_entries`` hashes.  It counts exactly until they are used up and is then off by
+    about 1 %.
     """
-    est = calcs.groupBy("calculation_type").agg(F.approx_count_distinct("smiles", rsd).alias("estimate"))
-    small = est.filter(F.col("estimate") < exact_below).select("calculation_type")
-    exact = (calcs.filter(F.col("smiles").isNotNull())
-             .join(F.broadcast(small), calcs["calculation_type"].eqNullSafe(small["calculation_type"]), "left_semi")
-             .groupBy("calculation_type").agg(F.countDistinct("smiles").alias("exact")))
-    return (est.join(exact, est["calculation_type"].eqNullSafe(exact["calculation_type"]), "left")
-            .select(est["calculation_type"],
-                    F.when(est["estimate"] < exact_below, F.coalesce(exact["exact"], F.lit(0)))
-                    .otherwise(est["estimate"]).cast("long").alias("molecules"))
+    sketch = F.theta_sketch_agg("smiles", log_entries)
+    return (calcs.groupBy("calculation_type").agg(F.theta_sketch_estimate(sketch).cast("long").alias("molecules"))
             .orderBy(F.col("calculation_type").asc_nulls_last()))
 
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chemsift.functions.times import truncated
 from chemsift.functions.status import is_failure, is_success
 from chemsift.operators.ordering import dense_index
 
@@ -65,8 +66,9 @@ def finishing_responses(queue: DataFrame, parsed: DataFrame) -> DataFrame:
 
 
 def archive_rows(finishing: DataFrame) -> DataFrame:
-    """Archive rows of finished jobs: the raw finishing document and its error."""
-    return finishing.select("job_id", "seq", "status", F.col("body").alias("document"), "error")
+    """Archive rows of finished jobs: the raw finishing document and the transport's or the document's own error."""
+    own = F.when(F.col("transport_error").isNotNull() | F.col("doc.parseable"), F.col("error"))
+    return finishing.select("job_id", "seq", "status", F.col("body").alias("document"), own.alias("error"))
 
 
 def poll_attempts(queue: DataFrame, parsed: DataFrame) -> DataFrame:
@@ -174,7 +176,7 @@ GROUP BY job_id
 
 def transport_error_rates(responses: DataFrame) -> DataFrame:
     """Polls and transport failures per hour of polling."""
-    hour = F.date_trunc("hour", F.col("polled_at")).cast("timestamp_ntz")
+    hour = truncated(F.col("polled_at"), 3600)
     return (responses.groupBy(hour.alias("hour"))
             .agg(F.count(F.lit(1)).alias("polls"), F.count_if(F.col("transport_error").isNotNull()).alias("failures"))
             .withColumn("share", F.col("failures").cast("double") / F.col("polls"))
@@ -198,7 +200,7 @@ def status_counts(parsed: DataFrame) -> DataFrame:
 def hourly_completions(parsed: DataFrame) -> DataFrame:
     """Terminal responses per hour of poll time, split into completed and failed."""
     t = parsed.filter(F.col("terminal"))
-    return (t.groupBy(F.date_trunc("hour", F.col("polled_at")).cast("timestamp_ntz").alias("window_start"))
+    return (t.groupBy(truncated(F.col("polled_at"), 3600).alias("window_start"))
             .agg(F.count_if(is_success(F.col("status"))).alias("completed"),
                  F.count_if(is_failure(F.col("status"))).alias("failed"))
             .orderBy("window_start"))

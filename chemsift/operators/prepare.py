@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chemsift.functions.times import truncated
 from chemsift.functions.status import is_failure, is_terminal
 from chemsift.functions.text import strip_unicode
 from chemsift.functions.values import float_threshold, usable
@@ -184,7 +185,7 @@ def record_submissions(lines: DataFrame, structures: DataFrame, atoms: DataFrame
     return j.select(
         F.col("job_id").alias("id"), "smiles", "inchi", "formula",
         F.lit(calc_type).alias("calculation_type"), F.lit("SUBMITTED").alias("status"),
-        F.date_trunc("second", F.col("ack_time")).cast("timestamp_ntz").alias("submission_time"),
+        truncated(F.col("ack_time"), 1).alias("submission_time"),
         F.lit(None).cast("timestamp_ntz").alias("completion_time"),
         "seq")
 

@@ -28,6 +28,11 @@ def work_root(spark: SparkSession) -> str:
     return root
 
 
+def job_dir(spark: SparkSession, job: str, folder: str | None) -> str:
+    """``folder``, where a job that was stopped finds its progress again, or else a fresh one."""
+    return folder.rstrip("/") if folder else run_dir(spark, job)
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh output folder for one run of ``job`` under the shared work folder."""
     return f"{work_root(spark)}/chemsift/{job}/{uuid.uuid4().hex}"

@@ -14,6 +14,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(data_dir: str, name: str) -> str:
+    """A pattern for one table, with which a stream reads a single file as well as a folder of part files."""
+    return f"{data_dir.rstrip('/')}/{name}.[p]arquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of the data folder, read with its declared schema."""
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))

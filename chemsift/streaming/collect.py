@@ -16,15 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 from chemsift import schemas
 from chemsift.operators import ingest as I
 from chemsift.plans.collection import apply_collection
-from chemsift.session import run_dir
+from chemsift.session import job_dir
 from chemsift.sources.store import Store
+from chemsift.sources.tables import stream_path
 from chemsift.streaming.monitors import file_stream
 
 
 def start_collect_stream(spark: SparkSession, folder: str, store: Store, out_dir: str, checkpoint: str,
-                         name_glob: str | None = None, max_files_per_trigger: int | None = None):
+                         max_files_per_trigger: int | None = None):
     """Start the stream (trigger: all available data, then stop) and return the query handle."""
-    stream = file_stream(spark, schemas.RESPONSES, folder, name_glob, max_files_per_trigger)
+    stream = file_stream(spark, schemas.RESPONSES, folder, max_files_per_trigger)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         apply_collection(store, I.parse_responses(batch), batch_id + 1, out_dir)
@@ -35,10 +36,13 @@ def start_collect_stream(spark: SparkSession, folder: str, store: Store, out_dir
             .start())
 
 
-def collect_results_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the collection stream over the data folder's poll log; returns the final calculations store."""
-    out = run_dir(spark, "collect_results_stream")
+def collect_results_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Run the collection stream over the data folder's poll log; returns the final calculations store.
+
+    Called again with the same ``folder``, it goes on where it stopped.
+    """
+    out = job_dir(spark, "collect_results_stream", folder)
     store = Store(spark, f"{out}/store", base=data_dir)
-    q = start_collect_stream(spark, data_dir, store, out, f"{out}/checkpoint", "responses.parquet")
+    q = start_collect_stream(spark, stream_path(data_dir, "responses"), store, out, f"{out}/checkpoint")
     q.awaitTermination()
     return store.read("calculations")

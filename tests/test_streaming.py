@@ -11,6 +11,7 @@ from chemsift.operators import ingest as I
 from chemsift.operators import jobs as J
 from chemsift.plans.collection import apply_collection
 from chemsift.sources.store import Store
+from chemsift.sources.tables import stream_path
 from chemsift.streaming import monitors
 from chemsift.streaming.collect import start_collect_stream
 
@@ -75,8 +76,8 @@ def test_replayed_batch_is_not_applied_twice(spark, sf_dir):
 
 def test_status_counts_stream(spark, sf_dir):
     work = tempfile.mkdtemp(prefix="chemsift-counts-")
-    monitors.start_status_counts(spark, sf_dir, f"{work}/counts", f"{work}/ckpt", "responses.parquet").awaitTermination()
-    monitors.start_status_counts(spark, sf_dir, f"{work}/counts", f"{work}/ckpt", "responses.parquet").awaitTermination()
+    monitors.start_status_counts(spark, stream_path(sf_dir, "responses"), f"{work}/counts", f"{work}/ckpt").awaitTermination()
+    monitors.start_status_counts(spark, stream_path(sf_dir, "responses"), f"{work}/counts", f"{work}/ckpt").awaitTermination()
     got = _rows(monitors.read_status_counts(spark, f"{work}/counts"))
     want = _rows(J.status_counts(I.parse_responses(spark.read.parquet(f"{sf_dir}/responses.parquet"))))
     assert got == want
@@ -85,6 +86,9 @@ def test_status_counts_stream(spark, sf_dir):
 def test_hourly_completions_stream(spark, sf_dir, chunks):
     folder, parts = chunks
     work = tempfile.mkdtemp(prefix="chemsift-hourly-")
+    if not os.listdir(folder):
+        for k, part in enumerate(parts):
+            _add(folder, part, k)
     monitors.start_hourly_completions(spark, folder, f"{work}/h", f"{work}/ckpt",
                                       max_files_per_trigger=1).awaitTermination()
     got = _rows(monitors.read_hourly_completions(spark, f"{work}/h"))
