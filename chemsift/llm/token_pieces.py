@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 from functools import lru_cache
 
 import numpy as np
@@ -20,6 +21,9 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.ignores_case = self._ids("A Z") == self._ids("a z")
+        #: Whether small ASCII letters reach the model as they are, so that it can be asked directly.
+        letters = string.ascii_lowercase
+        self.plain_words = [t.id for t in self.tokenizer.model.tokenize(letters)] == self._ids(letters)
         #: Marks that make a token of their own after a letter.
         self.marks = {m: packed(self._ids(m)) for m in ",." if self._ids("a" + m) == self._ids("a " + m)}
         self.cache = ChunkCache(self._split, self._words)
@@ -37,8 +41,11 @@ class WordTokenizer:
     def _words(self, words: list[str]) -> list[bytes]:
         marked = {w: w[:-1] for w in words if w[-1:] in self.marks and w[-2:-1].isalpha()}
         known = self.cache.known
-        bare = list({w for w in (marked.get(w, w) for w in words) if w not in known})
-        coded = dict(zip(bare, self._together(bare)))
+        bare = {w for w in (marked.get(w, w) for w in words) if w not in known}
+        plain = [w for w in bare if self.plain_words and w.isascii() and w.isalpha() and w.islower()]
+        rest = list(bare.difference(plain))
+        model = self.tokenizer.model
+        coded = {w: packed([token.id for token in model.tokenize(w)]) for w in plain} | dict(zip(rest, self._together(rest)))
         return [coded.get(w) or known.get(w, b"") if w not in marked
                 else (coded.get(marked[w]) or known.get(marked[w], b"")) + self.marks[w[-1]] for w in words]
 
