@@ -1,13 +1,12 @@
 """Finds all documents whose sets of word shingles are similar, by signatures from partitions of the shingles.
 
 All shingles are dealt to partitions by hash.  Two sets that differ in at most k shingles differ in at most k
-partitions, so among the first k + 1 partitions that a set has shingles in, one at least is the same in
-both, and its content is a signature that they share.  How many partitions there are depends on the size of
-the set; sets near the edge of a band of sizes are also signed like the band below.
+partitions.  The content of a partition is a signature, and each set keeps the k + 1 rarest of its own, so two similar sets keep
+one in common: their rarest common partition has at most k others before it in either set.  How many partitions there are depends
+on the size of the set; sets near the edge of a band of sizes are also signed like the band below.
 
-Passages that many documents share would fill some signatures with unrelated documents.  Each set therefore signs
-some more partitions than it needs, and then leaves out as many signatures: those that most documents have.  Similar sets still share
-one, as they share more than they leave out.
+Rarity comes from a table of fixed size that counts the shingles of all documents by hash.  It keeps passages that many documents
+share out of the signatures.  Any such table gives the same result, as long as all sets are ordered by the same one.
 
 Documents that share a signature are compared by their whole texts: first each with one leading document of the signature, and
 then those pairs that no link has connected yet.
@@ -19,7 +18,6 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,79 +31,97 @@ SMALL = 64
 BAND = 4
 #: Documents compared with a leading document in one task.
 COMPARED_TOGETHER = 200
-#: Copies of a set from which only one of them is signed.
-MANY_COPIES = 100
+#: Bits of a shingle's hash that choose the place where it is counted.
+COUNTED_BITS = 18
+#: Shingles counted at a time.
+STRETCH = 1_000_000
 
 
 def _band(size: int) -> int:
     return 0 if size < SMALL else 1 + int(math.log(size / SMALL, BAND) + 1e-9)
 
 
-def _partitions(shingles: np.ndarray, band: int) -> np.ndarray:
-    """Signatures of all partitions that have shingles, in the order of the partitions."""
+def _places(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(64 - COUNTED_BITS)).astype(np.int64)
+
+
+def _partitions(shingles: np.ndarray, counts: np.ndarray, band: int) -> tuple[np.ndarray, np.ndarray]:
+    """Signatures of all partitions that have shingles, and the count of the rarest shingle in each."""
     if not band:  # each shingle is a partition of its own
-        return mixed(shingles)
+        return mixed(shingles), counts
     partition = mixed(shingles + np.uint64(band)) % np.uint64(SMALL * BAND ** band * 2 // 3)
     order = np.argsort(partition, kind="stable")
     partition = partition[order]
     firsts = np.flatnonzero(np.r_[True, partition[1:] != partition[:-1]])
     contents = np.add.reduceat(mixed(shingles[order]), firsts)
-    return mixed(contents + mixed(partition[firsts] + np.uint64(band << 32)))
+    return mixed(contents + mixed(partition[firsts] + np.uint64(band << 32))), np.minimum.reduceat(counts[order], firsts)
 
 
-def signatures(shingles: np.ndarray, percent: int) -> Iterator[tuple[int, int, np.ndarray]]:
-    """(list, spare, signatures): similar sets share a signature in some list, though each leaves out ``spare`` of it."""
+def signatures(shingles: np.ndarray, percent: int, seen: np.ndarray) -> np.ndarray:
+    """Signatures of a set, of which similar sets share at least one; ``seen`` counts the shingles of all sets."""
     size = len(shingles)
     if not size:
-        return
+        return shingles
     # Sets of a and b shingles differ in (a + b)(1 - t)/(1 + t) at most, and the larger has at most 1/t of the smaller.
     needed = size * (100 - percent) // percent + 1
+    counts, kept = seen[_places(shingles)], []
     for band in range(_band(-(-size * percent // 100)), _band(size) + 1):
-        more = 2 + (SMALL * BAND ** (band - 1) // 16 if band else 0)
-        signed = _partitions(shingles, band)
-        if len(signed) < needed:
+        signed = [_partitions(shingles, counts, band)]
+        if len(signed[0][0]) < needed:
             # Another set as crowded as this one may differ in all its partitions, so both are also signed by single shingles.
-            single = mixed(shingles + np.uint64(band))[:needed + more]
-            yield 2 * band + 1, len(single) - needed, single
-        signed = signed[:needed + more]
-        yield 2 * band, max(0, len(signed) - needed), signed
+            signed.append((mixed(shingles + np.uint64(band)), counts))
+        kept += [values[np.lexsort((values, rarity))[:needed]] for values, rarity in signed]
+    return np.concatenate(kept)
 
 
-def shingle_sizes(df: DataFrame, text: str, doc_id: str) -> DataFrame:
-    """(id, n_shingles, a, b): the size of each document's set and 128 bits that stand for its content."""
+def measure(df: DataFrame, text: str, doc_id: str) -> DataFrame:
+    """(id, n_shingles, a, b, place, seen): one row per document, and rows that count the shingles of all documents.
 
-    @F.pandas_udf("n bigint, a bigint, b bigint")
-    def summed(texts: pd.Series) -> pd.DataFrame:
-        rows = []
-        for t in texts:
-            s = shingle_set(t)
-            rows.append((len(s), mixed(s).sum(dtype=np.uint64).astype(np.int64), mixed(s + np.uint64(1)).sum(dtype=np.uint64).astype(np.int64)))
-        return pd.DataFrame(rows, columns=["n", "a", "b"])
+    A document's row has the size of its set and 128 bits that stand for the content.  The other rows have a ``place`` and how many
+    shingles were ``seen`` there by one task.
+    """
 
-    made = df.select(F.col(doc_id).cast("bigint").alias("id"), summed(F.col(text)).alias("s"))
-    return made.select("id", F.col("s.n").alias("n_shingles"), "s.a", "s.b")
+    def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen, waiting, size = np.zeros(1 << COUNTED_BITS, np.int64), [], 0
+        for batch in batches:
+            rows = []
+            for t in batch["text"]:
+                s = shingle_set(t.as_py())
+                rows.append((len(s), mixed(s).sum(dtype=np.uint64), mixed(s + np.uint64(1)).sum(dtype=np.uint64)))
+                waiting.append(s)
+                size += len(s)
+                if size > STRETCH:
+                    seen += np.bincount(_places(np.concatenate(waiting)), minlength=len(seen))
+                    waiting, size = [], 0
+            made = np.array(rows, np.uint64).reshape(-1, 3).view(np.int64)
+            none = pa.nulls(len(batch), pa.int64())
+            yield pa.record_batch([batch["id"], *(pa.array(made[:, k]) for k in range(3)), none, none], names=names)
+        if waiting:
+            seen += np.bincount(_places(np.concatenate(waiting)), minlength=len(seen))
+        places = np.flatnonzero(seen)
+        none = pa.nulls(len(places), pa.int64())
+        yield pa.record_batch([none, none, none, none, pa.array(places), pa.array(seen[places])], names=names)
+
+    names = ["id", "n_shingles", "a", "b", "place", "seen"]
+    rows = df.select(F.col(doc_id).cast("bigint").alias("id"), F.col(text).alias("text"))
+    return rows.mapInArrow(measured, ", ".join(f"{name} bigint" for name in names))
 
 
-def _shared_signatures(df: DataFrame, copies: DataFrame, percent: int) -> DataFrame:
-    """(signature, id) of every signature that several documents keep."""
+def _shared_signatures(df: DataFrame, seen: np.ndarray, percent: int) -> DataFrame:
+    """(signature, id, leader) of every signature that several documents keep; ``leader`` is the smallest of their ids."""
+    shared = df.sparkSession.sparkContext.broadcast(seen)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), 200):
                 part = batch.slice(at, 200)
-                rows = [(i, number, spare, signed) for i, t in zip(part["id"].to_pylist(), part["text"].to_pylist())
-                        for number, spare, signed in signatures(shingle_set(t), percent)]
-                if rows:
-                    ids, lists, spares, signed = zip(*rows)
-                    sizes = [len(x) for x in signed]
-                    yield pa.record_batch({
-                        "signature": np.concatenate(signed).view(np.int64), "id": np.repeat(np.array(ids, np.int64), sizes),
-                        "list": np.repeat(np.array([(number << 24) + spare for number, spare in zip(lists, spares)], np.int32), sizes)})
+                signed = [signatures(shingle_set(t.as_py()), percent, shared.value) for t in part["text"]]
+                ids = np.repeat(part["id"].to_numpy(), [len(s) for s in signed])
+                yield pa.record_batch({"signature": np.concatenate(signed).view(np.int64), "id": ids})
 
-    signed = df.join(copies, "id", "left_anti").mapInArrow(sign, "signature bigint, id bigint, list int")
-    counted = signed.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("signature"))).where("n > 1")
-    place = F.row_number().over(Window.partitionBy("id", "list").orderBy(F.desc("n"), "signature"))
-    return counted.withColumn("place", place).where("place > list & 16777215").select("signature", "id")
+    same = Window.partitionBy("signature")
+    signed = df.mapInArrow(sign, "signature bigint, id bigint")
+    return signed.withColumn("leader", F.min("id").over(same)).withColumn("last", F.max("id").over(same)).where("leader < last").drop("last")
 
 
 def _compare(df: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
@@ -139,31 +155,37 @@ def similar_documents(df: DataFrame, folder: str, text: str = "text", doc_id: st
         made.write.parquet(f"{folder}/{name}")
         return spark.read.schema(made.schema).parquet(f"{folder}/{name}")
 
-    rows = df.select(F.col(doc_id).cast("bigint").alias("id"), F.col(text).alias("text"))
-    sizes = kept("sizes", shingle_sizes(df, text, doc_id))
+    rows = df.select(F.col(doc_id).cast("bigint").alias("id"), F.col(text).alias("text")).where("id is not null")
+    measured = kept("measured", measure(df, text, doc_id))
+    sizes = measured.where("place is null").select("id", "n_shingles", "a", "b")
+    counted = measured.where("place is not null").groupBy("place").agg(F.sum("seen").alias("seen")).toPandas()
+    seen = np.zeros(1 << COUNTED_BITS, np.int64)
+    seen[counted["place"]] = counted["seen"]
+
+    # Of equal sets one is signed for all, unless its id has other rows too.
     named = sizes.where("id is not null")
     first = named.where("n_shingles > 0").groupBy("a", "b").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    copies = kept("copies", named.join(first, ["a", "b"]).select("id", "first", "n").where("id <> first"))
-    rows = rows.where("id is not null")
-    shared = kept("shared", _shared_signatures(rows, copies.where(F.col("n") > MANY_COPIES).select("id"), percent))
+    copies = kept("copies", named.join(first, ["a", "b"]).select("id", "first").where("id <> first"))
+    repeated = named.groupBy("id").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    signed = rows.join(copies.join(repeated, "id", "left_anti"), "id", "left_anti")
+    shared = kept("shared", _shared_signatures(signed, seen, percent))
 
     same = copies.select(F.col("first").alias("a"), F.col("id").alias("b"))
-    leading = shared.groupBy("signature").agg(F.min("id").alias("a"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    pairs = shared.join(leading, "signature").select("a", F.col("id").alias("b")).where("a <> b").distinct()
+    pairs = shared.select(F.col("leader").alias("a"), F.col("id").alias("b")).where("a <> b").distinct()
     links = kept("links", _compare(rows, kept("pairs", pairs.join(same, ["a", "b"], "left_anti")), percent).union(same))
     found = kept("found", connected_components(links, f"{folder}/first"))
 
     # A signature whose documents are all connected is settled; of the others, the pairs across components remain.
-    placed = shared.join(found, "id", "left").select("signature", "id", F.coalesce("component", "id").alias("component"))
-    spread = placed.groupBy("signature").agg(F.min("id").alias("leader"), F.count(F.lit(1)).alias("n"), F.min("component").alias("least"),
-                                             F.max("component").alias("most")).where("n > 2 and least <> most")
-    open_ = placed.join(spread.select("signature", "leader"), "signature").where("id <> leader").join(sizes.select("id", "n_shingles"), "id")
+    placed = shared.join(found, "id", "left").select("signature", "id", "leader", F.coalesce("component", "id").alias("component"))
+    spread = placed.where("id <> leader").groupBy("signature").agg(F.min("component").alias("least"), F.max("component").alias("most"))
+    open_ = (placed.where("id <> leader").join(spread.where("least <> most").select("signature"), "signature")
+             .join(sizes.select("id", "n_shingles"), "id"))
     a, b = open_.alias("a"), open_.alias("b")
     across = (a.join(b, (F.col("a.signature") == F.col("b.signature")) & (F.col("a.id") < F.col("b.id")))
               .where("a.component <> b.component")
               .where(f"100 * least(a.n_shingles, b.n_shingles) >= {percent} * greatest(a.n_shingles, b.n_shingles)")
               .select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct())
-    rest = kept("rest", across.join(pairs.sparkSession.read.parquet(f"{folder}/pairs"), ["a", "b"], "left_anti"))
+    rest = kept("rest", across.join(spark.read.parquet(f"{folder}/pairs"), ["a", "b"], "left_anti"))
     more = kept("more", _compare(rows, rest, percent))
     every = connected_components(links.union(more), f"{folder}/second")
     return (sizes.join(every.groupBy("id").agg(F.min("component").alias("component")), "id", "left")
