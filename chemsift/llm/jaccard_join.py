@@ -8,8 +8,9 @@ on the size of the set; sets near the edge of a band of sizes are also signed li
 Rarity comes from a table of fixed size that counts the shingles of all documents by hash.  It keeps passages that many documents
 share out of the signatures.  Any such table gives the same result, as long as all sets are ordered by the same one.
 
-Documents that share a signature are compared by their whole texts: first each with one leading document of the signature, and
-then those pairs that no link has connected yet.
+Documents that share a signature are compared by their whole texts: first each with one leading document of the signature.  Then
+more documents lead in each round, and meet only those that no link has connected with them yet.  Small outlines of the sets rule out
+most dissimilar pairs before their texts are read.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chemsift.llm.components import connected_components
@@ -31,6 +32,10 @@ SMALL = 64
 BAND = 4
 #: Documents compared with a leading document in one task.
 COMPARED_TOGETHER = 200
+#: 64-bit words of a set's outline.
+OUTLINE_WORDS = 8
+#: How many times more documents of a signature lead in each round.
+MORE_LEADERS = 16
 #: Bits of a shingle's hash that choose the place where it is counted.
 COUNTED_BITS = 18
 #: Shingles counted at a time.
@@ -45,49 +50,69 @@ def _places(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> np.uint64(64 - COUNTED_BITS)).astype(np.int64)
 
 
-def _partitions(shingles: np.ndarray, counts: np.ndarray, band: int) -> tuple[np.ndarray, np.ndarray]:
-    """Signatures of all partitions that have shingles, and the count of the rarest shingle in each."""
+def _partitions(shingles: np.ndarray, counts: np.ndarray, band: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For all partitions that have shingles: signature, count of the rarest shingle, and whether the number of shingles is odd."""
     if not band:  # each shingle is a partition of its own
-        return mixed(shingles), counts
-    partition = mixed(shingles + np.uint64(band)) % np.uint64(SMALL * BAND ** band * 2 // 3)
+        return mixed(shingles), counts, np.ones(len(shingles), bool)
+    partition = mixed(shingles + np.uint64(band)) % np.uint64(SMALL * BAND ** band * 2)
     order = np.argsort(partition, kind="stable")
     partition = partition[order]
     firsts = np.flatnonzero(np.r_[True, partition[1:] != partition[:-1]])
     contents = np.add.reduceat(mixed(shingles[order]), firsts)
-    return mixed(contents + mixed(partition[firsts] + np.uint64(band << 32))), np.minimum.reduceat(counts[order], firsts)
+    odd = np.diff(np.r_[firsts, len(shingles)]) % 2 == 1
+    return mixed(contents + mixed(partition[firsts] + np.uint64(band << 32))), np.minimum.reduceat(counts[order], firsts), odd
 
 
-def signatures(shingles: np.ndarray, percent: int, seen: np.ndarray) -> np.ndarray:
-    """Signatures of a set, of which similar sets share at least one; ``seen`` counts the shingles of all sets."""
+def signatures(shingles: np.ndarray, percent: int, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Signatures of a set and the excess of each; ``seen`` counts the shingles of all sets.
+
+    Similar sets share at least one signature for which their two excesses add up to 0 or less.  In the rarest partition that they have
+    in common, all rarer ones of either set differ.  Where one differs, the sets differ in at least one shingle, and in two if both have
+    an odd number there.  So the odd partitions before it, in both sets together, can't exceed the shingles in which similar sets differ.
+    """
     size = len(shingles)
     if not size:
-        return shingles
+        return shingles, np.zeros(0, np.int64)
     # Sets of a and b shingles differ in (a + b)(1 - t)/(1 + t) at most, and the larger has at most 1/t of the smaller.
     needed = size * (100 - percent) // percent + 1
-    counts, kept = seen[_places(shingles)], []
+    counts, kept, excess = seen[_places(shingles)], [], []
     for band in range(_band(-(-size * percent // 100)), _band(size) + 1):
         signed = [_partitions(shingles, counts, band)]
         if len(signed[0][0]) < needed:
             # Another set as crowded as this one may differ in all its partitions, so both are also signed by single shingles.
-            signed.append((mixed(shingles + np.uint64(band)), counts))
-        kept += [values[np.lexsort((values, rarity))[:needed]] for values, rarity in signed]
-    return np.concatenate(kept)
+            signed.append((mixed(shingles + np.uint64(band)), counts, np.ones(size, bool)))
+        for values, rarity, odd in signed:
+            rarest = np.lexsort((values, rarity))[:needed]
+            before = np.cumsum(odd[rarest]) - odd[rarest]
+            kept.append(values[rarest])
+            excess.append((100 + percent) * before - (100 - percent) * size)
+    return np.concatenate(kept), np.concatenate(excess)
+
+
+def outline(shingles: np.ndarray) -> list[int]:
+    """A bit for each part of the hash range: whether an odd number of shingles fall there.
+
+    Two outlines differ in no more bits than their sets differ in shingles.
+    """
+    bits = np.bincount((mixed(shingles) >> np.uint64(32)).astype(np.int64) % (64 * OUTLINE_WORDS), minlength=64 * OUTLINE_WORDS) % 2
+    return np.packbits(bits.astype(np.uint8)).view(np.int64).tolist()
 
 
 def measure(df: DataFrame, text: str, doc_id: str) -> DataFrame:
-    """(id, n_shingles, a, b, place, seen): one row per document, and rows that count the shingles of all documents.
+    """(id, n_shingles, a, b, outline, place, seen): one row per document, and rows that count the shingles of all documents.
 
-    A document's row has the size of its set and 128 bits that stand for the content.  The other rows have a ``place`` and how many
+    A document's row has the size of its set, its outline and 128 bits that stand for the content.  The other rows have a ``place`` and how many
     shingles were ``seen`` there by one task.
     """
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, waiting, size = np.zeros(1 << COUNTED_BITS, np.int64), [], 0
         for batch in batches:
-            rows = []
+            rows, outlines = [], []
             for t in batch["text"]:
                 s = shingle_set(t.as_py())
                 rows.append((len(s), mixed(s).sum(dtype=np.uint64), mixed(s + np.uint64(1)).sum(dtype=np.uint64)))
+                outlines.append(outline(s))
                 waiting.append(s)
                 size += len(s)
                 if size > STRETCH:
@@ -95,33 +120,62 @@ def measure(df: DataFrame, text: str, doc_id: str) -> DataFrame:
                     waiting, size = [], 0
             made = np.array(rows, np.uint64).reshape(-1, 3).view(np.int64)
             none = pa.nulls(len(batch), pa.int64())
-            yield pa.record_batch([batch["id"], *(pa.array(made[:, k]) for k in range(3)), none, none], names=names)
+            yield pa.record_batch([batch["id"], *(pa.array(made[:, k]) for k in range(3)),
+                                   pa.array(outlines, pa.list_(pa.int64())), none, none], names=names)
         if waiting:
             seen += np.bincount(_places(np.concatenate(waiting)), minlength=len(seen))
         places = np.flatnonzero(seen)
         none = pa.nulls(len(places), pa.int64())
-        yield pa.record_batch([none, none, none, none, pa.array(places), pa.array(seen[places])], names=names)
+        yield pa.record_batch([none, none, none, none, pa.nulls(len(places), pa.list_(pa.int64())), pa.array(places), pa.array(seen[places])],
+                              names=names)
 
-    names = ["id", "n_shingles", "a", "b", "place", "seen"]
+    names = ["id", "n_shingles", "a", "b", "outline", "place", "seen"]
     rows = df.select(F.col(doc_id).cast("bigint").alias("id"), F.col(text).alias("text"))
-    return rows.mapInArrow(measured, ", ".join(f"{name} bigint" for name in names))
+    return rows.mapInArrow(measured, ", ".join(f"{name} {'array<bigint>' if name == 'outline' else 'bigint'}" for name in names))
 
 
-def _shared_signatures(df: DataFrame, seen: np.ndarray, percent: int) -> DataFrame:
-    """(signature, id, leader) of every signature that several documents keep; ``leader`` is the smallest of their ids."""
+def _signed(df: DataFrame, seen: np.ndarray, percent: int) -> DataFrame:
+    """(signature, id, excess, content) of all signatures that each document keeps; ``content`` is ``a`` of :func:`measure`."""
     shared = df.sparkSession.sparkContext.broadcast(seen)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), 200):
                 part = batch.slice(at, 200)
-                signed = [signatures(shingle_set(t.as_py()), percent, shared.value) for t in part["text"]]
-                ids = np.repeat(part["id"].to_numpy(), [len(s) for s in signed])
-                yield pa.record_batch({"signature": np.concatenate(signed).view(np.int64), "id": ids})
+                sets = [shingle_set(t.as_py()) for t in part["text"]]
+                signed = [signatures(s, percent, shared.value) for s in sets]
+                each = [len(values) for values, _ in signed]
+                yield pa.record_batch({"signature": np.concatenate([values for values, _ in signed]).view(np.int64),
+                                       "id": np.repeat(part["id"].to_numpy(), each), "excess": np.concatenate([e for _, e in signed]),
+                                       "content": np.repeat(np.array([mixed(s).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64), each)})
 
-    same = Window.partitionBy("signature")
-    signed = df.mapInArrow(sign, "signature bigint, id bigint")
-    return signed.withColumn("leader", F.min("id").over(same)).withColumn("last", F.max("id").over(same)).where("leader < last").drop("last")
+    return df.mapInArrow(sign, "signature bigint, id bigint, excess bigint, content bigint")
+
+
+def _with_partners(signed: DataFrame) -> DataFrame:
+    """The rows of ``signed`` that may have a partner, with the ``leader`` of their signature: the smallest id without excess."""
+    led = (signed.groupBy("signature").agg(F.min(F.when(F.col("excess") <= 0, F.col("id"))).alias("leader"), F.min("excess").alias("least"),
+                                           F.count(F.lit(1)).alias("n"))
+           .where("n > 1 and least <= 0").drop("n"))
+    return signed.join(led, "signature").where("excess + least <= 0").drop("least")
+
+
+def _open_pairs(shared: DataFrame, sizes: DataFrame, found: DataFrame, level: Column, number: int, percent: int) -> DataFrame:
+    """Pairs (a, b) from different components that share a signature, where ``a`` leads in round ``number`` and ``b`` not before.
+
+    Pairs whose sizes or outlines show that they can't be similar are left out.
+    """
+    placed = shared.join(found, "id", "left").withColumn("component", F.coalesce("component", "id")).withColumn("level", level)
+    spread = placed.groupBy("signature").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
+    sets = sizes.select("id", F.col("a").alias("content"), F.col("n_shingles").alias("size"), "outline").dropDuplicates(["id", "content"])
+    rows = placed.where(F.col("level") >= number).join(spread.select("signature"), "signature").join(sets, ["id", "content"])
+    a, b = rows.where(F.col("level") == number).alias("a"), rows.alias("b")
+    differing = sum(F.bit_count(F.col("a.outline")[k].bitwiseXOR(F.col("b.outline")[k])) for k in range(OUTLINE_WORDS))
+    return (a.join(b, (F.col("a.signature") == F.col("b.signature")) & (F.col("a.component") != F.col("b.component"))
+                   & (F.col("a.excess") + F.col("b.excess") <= 0) & ((F.col("b.level") > number) | (F.col("a.id") < F.col("b.id")))
+                   & (100 * F.least("a.size", "b.size") >= percent * F.greatest("a.size", "b.size"))
+                   & ((100 + percent) * differing <= (100 - percent) * (F.col("a.size") + F.col("b.size"))))
+            .select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct())
 
 
 def _compare(df: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
@@ -157,7 +211,7 @@ def similar_documents(df: DataFrame, folder: str, text: str = "text", doc_id: st
 
     rows = df.select(F.col(doc_id).cast("bigint").alias("id"), F.col(text).alias("text")).where("id is not null")
     measured = kept("measured", measure(df, text, doc_id))
-    sizes = measured.where("place is null").select("id", "n_shingles", "a", "b")
+    sizes = measured.where("place is null").select("id", "n_shingles", "a", "b", "outline")
     counted = measured.where("place is not null").groupBy("place").agg(F.sum("seen").alias("seen")).toPandas()
     seen = np.zeros(1 << COUNTED_BITS, np.int64)
     seen[counted["place"]] = counted["seen"]
@@ -167,26 +221,26 @@ def similar_documents(df: DataFrame, folder: str, text: str = "text", doc_id: st
     first = named.where("n_shingles > 0").groupBy("a", "b").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     copies = kept("copies", named.join(first, ["a", "b"]).select("id", "first").where("id <> first"))
     repeated = named.groupBy("id").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    signed = rows.join(copies.join(repeated, "id", "left_anti"), "id", "left_anti")
-    shared = kept("shared", _shared_signatures(signed, seen, percent))
+    unlike = rows.join(copies.join(repeated, "id", "left_anti"), "id", "left_anti")
+    shared = kept("shared", _with_partners(kept("signed", _signed(unlike, seen, percent))))
 
     same = copies.select(F.col("first").alias("a"), F.col("id").alias("b"))
-    pairs = shared.select(F.col("leader").alias("a"), F.col("id").alias("b")).where("a <> b").distinct()
-    links = kept("links", _compare(rows, kept("pairs", pairs.join(same, ["a", "b"], "left_anti")), percent).union(same))
-    found = kept("found", connected_components(links, f"{folder}/first"))
-
-    # A signature whose documents are all connected is settled; of the others, the pairs across components remain.
-    placed = shared.join(found, "id", "left").select("signature", "id", "leader", F.coalesce("component", "id").alias("component"))
-    spread = placed.where("id <> leader").groupBy("signature").agg(F.min("component").alias("least"), F.max("component").alias("most"))
-    open_ = (placed.where("id <> leader").join(spread.where("least <> most").select("signature"), "signature")
-             .join(sizes.select("id", "n_shingles"), "id"))
-    a, b = open_.alias("a"), open_.alias("b")
-    across = (a.join(b, (F.col("a.signature") == F.col("b.signature")) & (F.col("a.id") < F.col("b.id")))
-              .where("a.component <> b.component")
-              .where(f"100 * least(a.n_shingles, b.n_shingles) >= {percent} * greatest(a.n_shingles, b.n_shingles)")
-              .select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct())
-    rest = kept("rest", across.join(spark.read.parquet(f"{folder}/pairs"), ["a", "b"], "left_anti"))
-    more = kept("more", _compare(rows, rest, percent))
-    every = connected_components(links.union(more), f"{folder}/second")
-    return (sizes.join(every.groupBy("id").agg(F.min("component").alias("component")), "id", "left")
-            .select("id", "n_shingles", F.coalesce("component", "id").alias("component_id")))
+    pairs = shared.select(F.least("leader", "id").alias("a"), F.greatest("leader", "id").alias("b")).where("a <> b").distinct()
+    pairs = kept("pairs", pairs.join(same, ["a", "b"], "left_anti"))
+    links = kept("links", _compare(rows, pairs, percent).union(same))
+    found = kept("found", connected_components(links, f"{folder}/components"))
+
+    # In each round more documents lead, and those that a link has connected by then are not compared any more.
+    largest = shared.groupBy("signature").count().agg(F.max("count")).head()[0] or 1
+    last = math.ceil(math.log(largest, MORE_LEADERS))
+    chance = (F.pmod(F.xxhash64("id"), F.lit(1 << 30)) + 1) / (1 << 30)
+    level = F.greatest(F.lit(0), last + F.ceil(F.log(float(MORE_LEADERS), chance)))
+    for number in range(last + 1):
+        across = _open_pairs(shared, sizes, found, level, number, percent)
+        either = pairs.union(pairs.select("b", "a"))
+        rest = kept(f"pairs-{number}", across.join(either, ["a", "b"], "left_anti"))
+        more = kept(f"links-{number}", _compare(rows, rest, percent))
+        if more.head(1):
+            stars = found.select(F.col("component").alias("a"), F.col("id").alias("b"))
+            found = kept(f"found-{number}", connected_components(stars.union(more), f"{folder}/components-{number}"))
+    return sizes.join(found, "id", "left").select("id", "n_shingles", F.coalesce("component", "id").alias("component_id"))
