@@ -135,46 +135,43 @@ def measure(df: DataFrame, text: str, doc_id: str) -> DataFrame:
 
 
 def _signed(df: DataFrame, seen: np.ndarray, percent: int) -> DataFrame:
-    """(signature, id, excess, content) of all signatures that each document keeps; ``content`` is ``a`` of :func:`measure`."""
+    """(signature, id, excess) of all signatures that each document keeps."""
     shared = df.sparkSession.sparkContext.broadcast(seen)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), 200):
                 part = batch.slice(at, 200)
-                sets = [shingle_set(t.as_py()) for t in part["text"]]
-                signed = [signatures(s, percent, shared.value) for s in sets]
+                signed = [signatures(shingle_set(t.as_py()), percent, shared.value) for t in part["text"]]
                 each = [len(values) for values, _ in signed]
                 yield pa.record_batch({"signature": np.concatenate([values for values, _ in signed]).view(np.int64),
-                                       "id": np.repeat(part["id"].to_numpy(), each), "excess": np.concatenate([e for _, e in signed]),
-                                       "content": np.repeat(np.array([mixed(s).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64), each)})
+                                       "id": np.repeat(part["id"].to_numpy(), each), "excess": np.concatenate([e for _, e in signed])})
 
-    return df.mapInArrow(sign, "signature bigint, id bigint, excess bigint, content bigint")
+    return df.mapInArrow(sign, "signature bigint, id bigint, excess bigint")
 
 
 def _with_partners(signed: DataFrame) -> DataFrame:
-    """The rows of ``signed`` that may have a partner, with the ``leader`` of their signature: the smallest id without excess."""
-    led = (signed.groupBy("signature").agg(F.min(F.when(F.col("excess") <= 0, F.col("id"))).alias("leader"), F.min("excess").alias("least"),
-                                           F.count(F.lit(1)).alias("n"))
-           .where("n > 1 and least <= 0").drop("n"))
-    return signed.join(led, "signature").where("excess + least <= 0").drop("least")
+    """The rows of ``signed`` that may have a partner."""
+    least = signed.groupBy("signature").agg(F.min("excess").alias("least"), F.count(F.lit(1)).alias("n")).where("n > 1 and least <= 0")
+    return signed.join(least.drop("n"), "signature").where("excess + least <= 0").drop("least")
 
 
 def _open_pairs(shared: DataFrame, sizes: DataFrame, found: DataFrame, level: Column, number: int, percent: int) -> DataFrame:
     """Pairs (a, b) from different components that share a signature, where ``a`` leads in round ``number`` and ``b`` not before.
 
-    Pairs whose sizes or outlines show that they can't be similar are left out.
+    Pairs whose outlines show that they can't be similar are left out.
     """
     placed = shared.join(found, "id", "left").withColumn("component", F.coalesce("component", "id")).withColumn("level", level)
     spread = placed.groupBy("signature").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
-    sets = sizes.select("id", F.col("a").alias("content"), F.col("n_shingles").alias("size"), "outline").dropDuplicates(["id", "content"])
-    rows = placed.where(F.col("level") >= number).join(spread.select("signature"), "signature").join(sets, ["id", "content"])
+    # An id that several rows have stands for several sets, so nothing is ruled out for it.
+    sets = (sizes.groupBy("id").agg(F.min("n_shingles").alias("size"), F.min("outline").alias("outline"), F.count(F.lit(1)).alias("n"))
+            .where("n = 1").drop("n"))
+    rows = placed.where(F.col("level") >= number).join(spread.select("signature"), "signature").join(sets, "id", "left")
     a, b = rows.where(F.col("level") == number).alias("a"), rows.alias("b")
     differing = sum(F.bit_count(F.col("a.outline")[k].bitwiseXOR(F.col("b.outline")[k])) for k in range(OUTLINE_WORDS))
     return (a.join(b, (F.col("a.signature") == F.col("b.signature")) & (F.col("a.component") != F.col("b.component"))
                    & (F.col("a.excess") + F.col("b.excess") <= 0) & ((F.col("b.level") > number) | (F.col("a.id") < F.col("b.id")))
-                   & (100 * F.least("a.size", "b.size") >= percent * F.greatest("a.size", "b.size"))
-                   & ((100 + percent) * differing <= (100 - percent) * (F.col("a.size") + F.col("b.size"))))
+                   & F.coalesce((100 + percent) * differing <= (100 - percent) * (F.col("a.size") + F.col("b.size")), F.lit(True)))
             .select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct())
 
 
@@ -225,7 +222,9 @@ def similar_documents(df: DataFrame, folder: str, text: str = "text", doc_id: st
     shared = kept("shared", _with_partners(kept("signed", _signed(unlike, seen, percent))))
 
     same = copies.select(F.col("first").alias("a"), F.col("id").alias("b"))
-    pairs = shared.select(F.least("leader", "id").alias("a"), F.greatest("leader", "id").alias("b")).where("a <> b").distinct()
+    leaders = shared.where("excess <= 0").groupBy("signature").agg(F.min("id").alias("leader"))
+    pairs = (shared.join(leaders, "signature").select(F.least("leader", "id").alias("a"), F.greatest("leader", "id").alias("b"))
+             .where("a <> b").distinct())
     pairs = kept("pairs", pairs.join(same, ["a", "b"], "left_anti"))
     links = kept("links", _compare(rows, pairs, percent).union(same))
     found = kept("found", connected_components(links, f"{folder}/components"))
