@@ -180,7 +180,9 @@ def _compare(df: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     groups = pairs.groupBy("a").agg(F.ceil(F.count(F.lit(1)) / COMPARED_TOGETHER).cast("int").alias("groups"))
     members = pairs.join(groups, "a").select(F.col("b").alias("id"), "a", F.pmod(F.xxhash64("b"), "groups").cast("int").alias("part"))
     leaders = groups.select(F.col("a").alias("id"), "a", F.explode(F.sequence(F.lit(0), F.col("groups") - 1)).alias("part"))
-    texts = df.join(members.union(leaders), "id").select("id", "a", "part", "text")
+    # Where the pairs are few, Spark broadcasts their ids, and only their texts are shuffled.
+    named = pairs.select(F.col("a").alias("id")).union(pairs.select("b"))
+    texts = df.join(named, "id", "left_semi").join(members.union(leaders), "id").select("id", "a", "part", "text")
 
     def similar(table: pa.Table) -> pa.Table:
         leader, ids = table.column("a")[0].as_py(), table.column("id").to_pylist()
