@@ -22,3 +22,9 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return [s.getPath().getName() for s in fs.listStatus(p)]
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Removes an intermediate table that the caller has written in the same run and needs no more."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
