@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from chemsift.llm.components import connected_components
 from chemsift.llm.shingles import is_similar, mixed, shingle_set
+from chemsift.sources.fs import remove_own
 
 #: Sets under this size have a partition for every shingle.
 SMALL = 64
@@ -222,6 +223,7 @@ def similar_documents(df: DataFrame, folder: str, text: str = "text", doc_id: st
     repeated = named.groupBy("id").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     unlike = rows.join(copies.join(repeated, "id", "left_anti"), "id", "left_anti")
     shared = kept("shared", _with_partners(kept("signed", _signed(unlike, seen, percent))))
+    remove_own(spark, f"{folder}/signed")  # the largest table here, and nothing reads it again
 
     same = copies.select(F.col("first").alias("a"), F.col("id").alias("b"))
     leaders = shared.where("excess <= 0").groupBy("signature").agg(F.min("id").alias("leader"))
