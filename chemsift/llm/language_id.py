@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Bytes coded at a time, which bounds the memory for long texts.
@@ -121,6 +121,11 @@ def fit_languages(df: DataFrame, text: str = "text", lang: str = "lang", doc_id:
     return build_trees(count_grams(labelled.where(taken), text, lang).toPandas())
 
 
+def has_letter(text: Column) -> Column:
+    """True for texts with a letter; false for null."""
+    return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+
+
 def identify_language(df: DataFrame, trees: ContextTrees, text: str = "text") -> DataFrame:
     """Adds ``lang_pred`` and ``score`` to every row, from the whole text alone.
 
@@ -141,7 +146,7 @@ def identify_language(df: DataFrame, trees: ContextTrees, text: str = "text") ->
 
     if not trees.languages:
         return df.withColumns({"lang_pred": F.lit("und"), "score": F.lit(0.0)})
-    has_letter = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
-    found = predict(F.when(has_letter, F.col(text)).otherwise(""))
-    return df.withColumns({"lang_pred": F.when(has_letter, found["lang"]).otherwise("und"),
-                           "score": F.when(has_letter, found["score"]).otherwise(0.0)})
+    lettered = has_letter(F.col(text))
+    found = predict(F.when(lettered, F.col(text)).otherwise(""))
+    return df.withColumns({"lang_pred": F.when(lettered, found["lang"]).otherwise("und"),
+                           "score": F.when(lettered, found["score"]).otherwise(0.0)})

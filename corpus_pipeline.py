@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chemsift.llm.jaccard_join import similar_documents
-from chemsift.llm.language_id import fit_languages, identify_language
+from chemsift.llm.language_id import fit_languages, has_letter, identify_language
 from chemsift.llm.line_dedup import drop_shared_lines
 from chemsift.llm.packing import pack
 from chemsift.llm.queries import WORD_TOKENIZER, tokenizer_file
@@ -26,8 +26,11 @@ def _with_columns_of(changed: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents without a language: null texts and those without a letter."""
-    return identify_language(docs, fit_languages(docs)).where("lang_pred <> 'und'").select(*docs.columns)
+    """Drops documents without a language: null texts and those without a letter, whether or not any document is labelled."""
+    trees = fit_languages(docs)
+    if not trees.languages:
+        return docs.where(has_letter(F.col("text")))
+    return identify_language(docs, trees).where("lang_pred <> 'und'").select(*docs.columns)
 
 
 def cut_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
