@@ -8,8 +8,7 @@ out.  The votes are added up per host, and each page is then read again at the p
 from __future__ import annotations
 
 import re
-from collections import defaultdict
-from collections.abc import Iterator
+from collections import Counter
 from dataclasses import dataclass
 from html import unescape
 
@@ -49,29 +48,39 @@ TOKEN = re.compile(
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 CLASS = re.compile(r"""\bclass\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 WORDS = re.compile(r"[^a-z0-9]+")
+WORD = re.compile(r"\w")
+#: A path that leads into an article.
+ARTICLE = re.compile(r"(?:^|/)article(?:[./]|$)")
 
 
 @dataclass
 class Block:
-    """Text between two block tags and the containers around it, outermost first."""
+    """Text between two block tags and the containers around it, outermost first.
+
+    ``aside`` tells whether an element around it is called just like boilerplate, as in ``class="ad"``.
+    """
 
     text: str
-    linked: int
+    unlinked: int
     paths: tuple[str, ...]
+    aside: bool
 
 
 def _value(found: re.Match) -> str:
     return next((x for x in found.groups() if x), "").lower()
 
 
-def _is_boilerplate(tag: str, attributes: str) -> bool:
-    if tag in BOILERPLATE:
-        return True
+def _is_marked(tag: str, attributes: str) -> bool:
+    """Whether a word in the names of an element says that it is boilerplate."""
     if tag in ("body", "html", "main", "article") or not attributes:
         return False
     return any(word in MARKERS for found in NAMES.finditer(attributes) for word in WORDS.split(_value(found)))
 
 
+def _is_called_boilerplate(attributes: str) -> bool:
+    return any(name in MARKERS for found in NAMES.finditer(attributes) for name in _value(found).split())
+
+
 def _step(tag: str, attributes: str) -> str:
     """A tag with its classes, digits taken out, so that ``post-12`` and ``post-13`` are one."""
     found = CLASS.search(attributes) if attributes else None
@@ -79,48 +88,63 @@ def _step(tag: str, attributes: str) -> str:
     return ".".join([tag, *classes])
 
 
-def blocks(html: str) -> Iterator[Block]:
-    """The blocks of text outside boilerplate, in page order; references are decoded and white space is one space."""
-    stack: list[tuple[str, bool, str]] = []  # tag, whether inside boilerplate, path of the innermost container
-    paths: tuple[str, ...] = ()
-    skipping, linked, in_link, at, words = False, 0, False, 0, []
+def blocks(html: str) -> list[Block]:
+    """The blocks of text outside boilerplate, in page order; references are decoded and white space is one space.
 
-    def ended() -> Iterator[Block]:
-        nonlocal linked
-        text = " ".join("".join(words).split())
-        if text:
-            yield Block(text, min(linked, len(text)), paths)
-        words.clear()
-        linked = 0
+    Names such as ``has-sidebar`` also stand on the wrapper of a whole page, so an element that only its names mark as boilerplate
+    stays if it holds most of the page's unlinked text.
+    """
+    # Tag, whether inside boilerplate, the marked elements around, and the containers around.
+    stack: list[tuple[str, bool, tuple[int, ...], tuple[str, ...]]] = []
+    paths: tuple[str, ...] = ()
+    marks: tuple[int, ...] = ()
+    skipping, in_link, at = False, False, 0
+    pieces: list[tuple[str, int, tuple[int, ...]]] = []  # text, how much of it is unlinked, the marked elements around
+    found: list[tuple[list[tuple[str, int, tuple[int, ...]]], tuple[str, ...]]] = []
+    total, held, called = 0, Counter(), set()
+
+    def add(text: str) -> None:
+        nonlocal total
+        text = unescape(text)
+        unlinked = 0 if in_link or not WORD.search(text) else len(text.strip())
+        pieces.append((text, unlinked, marks))
+        total += unlinked
+        for around in marks:
+            held[around] += unlinked
+
+    def mark(attributes: str) -> None:
+        nonlocal marks
+        marks = (*marks, at)
+        if _is_called_boilerplate(attributes):
+            called.add(at)
 
     def leave(depth: int) -> None:
-        nonlocal paths, skipping
+        nonlocal paths, marks, skipping
         del stack[depth:]
-        skipping = bool(stack) and stack[-1][1]
-        paths = stack[-1][2] if stack else ()
+        _, skipping, marks, paths = stack[-1] if stack else ("", False, (), ())
 
     for token in TOKEN.finditer(html):
         if not skipping and token.start() > at:
-            text = unescape(html[at:token.start()])
-            words.append(text)
-            linked += len(text) * in_link
+            add(html[at:token.start()])
         at = token.end()
         tag = (token[3] or "").lower()
         if not tag:
             continue
         if tag in INLINE:
             if tag == "br":
-                words.append(" ")
+                pieces.append((" ", 0, marks))
             if tag == "a":
                 in_link = not token[2]
-            if token[2] or tag in VOID or not _is_boilerplate(tag, token[4]):
-                if token[2] and stack and stack[-1][0] == tag:  # an inline element that was boilerplate
+            if token[2] or tag in VOID or not _is_marked(tag, token[4]):
+                if token[2] and stack and stack[-1][0] == tag:  # an inline element that was marked
                     leave(len(stack) - 1)
                 continue
-            stack.append((tag, True, paths))
-            skipping = True
+            mark(token[4])
+            stack.append((tag, skipping, marks, paths))
             continue
-        yield from ended()
+        if pieces:
+            found.append((pieces, paths))
+            pieces = []
         if token[2]:
             depth = next((k for k in range(len(stack) - 1, -1, -1) if stack[k][0] == tag), None)
             if depth is not None:
@@ -130,21 +154,39 @@ def blocks(html: str) -> Iterator[Block]:
                 leave(len(stack) - 1)
             if tag == "p":
                 continue
-            skipping = skipping or _is_boilerplate(tag, token[4])
+            skipping = skipping or tag in BOILERPLATE
+            if not skipping and _is_marked(tag, token[4]):
+                mark(token[4])
             if tag in CONTAINERS:
                 paths = (*paths, (paths[-1] + "/" if paths else "") + _step(tag, token[4]))
-            stack.append((tag, skipping, paths))
+            stack.append((tag, skipping, marks, paths))
     if not skipping and at < len(html):
-        words.append(unescape(html[at:]))
-    yield from ended()
+        add(html[at:])
+    found.append((pieces, paths))
+
+    kept = {around for around, unlinked in held.items() if 2 * unlinked > total}
+    page = []
+    for pieces, paths in found:
+        own = [piece for piece in pieces if kept.issuperset(piece[2])]
+        text = " ".join("".join([piece[0] for piece in own]).split())
+        if text:
+            page.append(Block(text, sum(piece[1] for piece in own), paths, any(not called.isdisjoint(piece[2]) for piece in own)))
+    return page
+
+
+def _counted(page: list[Block]) -> list[Block]:
+    """The blocks that tell where the article is: unlinked text, and none called boilerplate where an article element has text."""
+    unlinked = [block for block in page if block.unlinked]
+    own = [block for block in unlinked if not block.aside]
+    return own if any(block.paths and ARTICLE.search(block.paths[-1]) for block in own) else unlinked
 
 
 def best_path(page: list[Block]) -> tuple[str, int] | None:
     """The innermost container with most of the page's unlinked text, and the amount of it."""
-    scores: defaultdict[str, int] = defaultdict(int)
-    for block in page:
+    scores: Counter[str] = Counter()
+    for block in _counted(page):
         for path in set(block.paths):
-            scores[path] += len(block.text) - block.linked
+            scores[path] += block.unlinked
     if not scores:
         return None
     most = max(scores.values())
@@ -171,11 +213,11 @@ def extract_text(df: DataFrame, html: str = "html", url: str = "url") -> DataFra
 
     @F.pandas_udf("path string, score bigint")
     def votes(pages: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([best_path(list(blocks(page or ""))) or (None, 0) for page in pages], columns=["path", "score"])
+        return pd.DataFrame([best_path(blocks(page or "")) or (None, 0) for page in pages], columns=["path", "score"])
 
     @F.pandas_udf("string")
     def texts(pages: pd.Series, paths: pd.Series) -> pd.Series:
-        return pd.Series([main_text(list(blocks(page or "")), path) for page, path in zip(pages, paths)], dtype=object)
+        return pd.Series([main_text(blocks(page or ""), path) for page, path in zip(pages, paths)], dtype=object)
 
     cast = df.select(url_host(F.col(url)).alias(host), votes(F.col(html)).alias("vote")).where("vote.path is not null")
     counted = cast.groupBy(host, F.col("vote.path").alias(path)).agg(F.count(F.lit(1)).alias("n"), F.sum("vote.score").alias("score"))

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from chemsift.llm.html_text import extract_text
+from chemsift.llm.html_text import blocks, extract_text, main_text
 from chemsift.llm.language_id import fit_languages, identify_language
 from chemsift.llm.pivot_search import nearest_vectors
 from chemsift.llm.url_filter import count_terms, judge_urls
@@ -55,6 +55,18 @@ def test_host_agrees_on_a_container(spark):
     assert {r.page_id: r.text for r in extract_text(pages).collect()}[0] == "short"
 
 
+# Made up for the test.
+@pytest.mark.parametrize("names", ['class="content has-sidebar"', 'id="no-sidebar"', 'class="post category-social"', 'role="search"'])
+def test_wrappers_stay_whatever_their_names(names):
+    page = blocks(f'<body><div {names}><h1>Title</h1><p>The whole story.</p><div class="sidebar">side</div></div><div class="ad">buy</div></body>')
+    assert main_text(page, None) == "Title\nThe whole story."
+
+
+def test_a_long_advertisement_does_not_replace_a_short_article():
+    page = blocks('<body><div class="ad">' + "buy this " * 9 + "</div><article><h1>Title</h1><p>Short.</p></article></body>")
+    assert main_text(page, None) == "Title\nShort."
+
+
 def test_nearest_vectors_reach_the_true_ones(spark):
     random = np.random.default_rng(3)
     vectors = random.normal(size=(3000, 32)).astype(np.float32)
