@@ -1,8 +1,8 @@
 """Extracts the main text of web pages, with the pages of a host agreeing on where it stands.
 
-Each page is cut into blocks of text, and every container around a block is scored by the text it holds beyond
-links and boilerplate.  The page votes for its best container, named by the tags and classes on the way to it with digits taken
-out.  The votes are added up per host, and each page is then read again at the path that won on its host.
+Each page is cut into blocks of text.  It votes for the innermost container outside which only links and boilerplate stand, named by
+the tags and classes on the way to it with digits taken out.  The votes are added up per host, and each page is then read again at the
+path that won on its host.
 """
 
 from __future__ import annotations
@@ -51,6 +51,8 @@ WORDS = re.compile(r"[^a-z0-9]+")
 WORD = re.compile(r"\w")
 #: A path that leads into an article.
 ARTICLE = re.compile(r"(?:^|/)article(?:[./]|$)")
+#: A short word alone, such as "more" or "top".
+LABEL = re.compile(r"\W*[0-9A-Za-z\u00c0-\u024f]{1,12}\W*")
 
 
 @dataclass
@@ -182,16 +184,22 @@ def _counted(page: list[Block]) -> list[Block]:
 
 
 def best_path(page: list[Block]) -> tuple[str, int] | None:
-    """The innermost container with most of the page's unlinked text, and the amount of it."""
-    scores: Counter[str] = Counter()
-    for block in _counted(page):
-        for path in set(block.paths):
-            scores[path] += block.unlinked
-    if not scores:
+    """The innermost container that holds all of the page's unlinked text, and the amount of it.
+
+    An article is never taken apart.  Outside articles, a lone word that ends the page in a container of its own doesn't count.
+    """
+    article = _counted(page)
+    while (len(article) > 1 and article[-1].paths and LABEL.fullmatch(article[-1].text) and not ARTICLE.search(article[-1].paths[-1])
+           and article[-1].paths[-1] not in article[-2].paths):
+        article.pop()
+    if not article:
+        return None
+    first, last = min(block.paths for block in article), max(block.paths for block in article)
+    shared = [path for path, other in zip(first, last) if path == other]
+    if not shared:
         return None
-    most = max(scores.values())
-    path = max((p for p, score in scores.items() if 2 * score > most), key=lambda p: (p.count("/"), scores[p], p))
-    return path, scores[path]
+    path = next((path for path in shared if ARTICLE.search(path)), shared[-1])
+    return path, sum(block.unlinked for block in article)
 
 
 def main_text(page: list[Block], path: str | None) -> str:

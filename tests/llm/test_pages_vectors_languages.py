@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from chemsift.llm.html_text import blocks, extract_text, main_text
+from chemsift.llm.html_text import best_path, blocks, extract_text, main_text
 from chemsift.llm.language_id import fit_languages, identify_language
 from chemsift.llm.pivot_search import nearest_vectors
 from chemsift.llm.url_filter import count_terms, judge_urls
@@ -67,6 +67,23 @@ def test_a_long_advertisement_does_not_replace_a_short_article():
     assert main_text(page, None) == "Title\nShort."
 
 
+# Made up for the test.
+@pytest.mark.parametrize("html", [
+    "<article><h1>Title</h1><p>The lead.</p><div class='body'>{}</div></article>",
+    "<article><h1><a href='/1'>Title</a></h1><div class='intro'>The lead.</div><div class='body'>{}</div></article>",
+    "<div class='post'><h1>Title</h1><p>The lead.</p><div class='body'>{}</div></div><div><a href='/'>more</a></div>",
+    "<section class='a'><h1>Title</h1></section><section class='b'>The lead.</section><section class='c'>{}</section>",
+])
+def test_all_parts_of_an_article_stay(html):
+    story = ("The story. " * 20).strip()
+    page = blocks(f"<body><nav>menu</nav>{html.format(story)}<footer>all</footer></body>")
+    assert main_text(page, (best_path(page) or [None])[0]) == f"Title\nThe lead.\n{story}"
+
+
+def test_a_page_of_links_has_no_best_container():
+    assert best_path(blocks("<body><div><a href='/'>home</a></div></body>")) is None
+
+
 def test_nearest_vectors_reach_the_true_ones(spark):
     random = np.random.default_rng(3)
     vectors = random.normal(size=(3000, 32)).astype(np.float32)
