@@ -188,8 +188,13 @@ def _compare(df: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     def similar(table: pa.Table) -> pa.Table:
         leader, ids = table.column("a")[0].as_py(), table.column("id").to_pylist()
         texts = table.column("text")
-        own = shingle_set(texts[ids.index(leader)].as_py())
-        found = [i for i, t in zip(ids, texts) if i != leader and is_similar(own, shingle_set(t.as_py()), percent)]
+        own = [shingle_set(t) for t in {t.as_py() for i, t in zip(ids, texts) if i == leader}]  # several, if rows repeat the id
+        found = []
+        for i, t in zip(ids, texts):
+            if i != leader:
+                other = shingle_set(t.as_py())
+                if any(is_similar(one, other, percent) for one in own):
+                    found.append(i)
         return pa.table({"a": pa.array([leader] * len(found), pa.int64()), "b": pa.array(found, pa.int64())})
 
     return texts.groupBy("a", "part").applyInArrow(similar, "a bigint, b bigint")
