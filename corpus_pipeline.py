@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chemsift.llm.columns import unused
 from chemsift.llm.jaccard_join import similar_documents
 from chemsift.llm.language_id import fit_languages, has_letter, identify_language
 from chemsift.llm.line_dedup import drop_shared_lines
@@ -39,10 +40,19 @@ def cut_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near duplicates."""
-    found = similar_documents(docs, run_dir(spark, "jaccard_join"))
-    others = found.where("id <> component_id").select(F.col("id").alias("doc_id"))
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """Keeps one row of each group of near duplicates: that with the smallest id, one without an id only if no other has one.
+
+    Rows are told apart by keys of their own, so repeated and missing ids change nothing.  Texts without words are no duplicates.
+    """
+    folder, key = run_dir(spark, "jaccard_join"), unused(docs, "_row")
+    docs.withColumn(key, F.monotonically_increasing_id()).write.parquet(f"{folder}/rows")  # read again, the keys would differ
+    rows = spark.read.parquet(f"{folder}/rows")
+    found = similar_documents(rows, f"{folder}/join", doc_id=key)
+    grouped = found.join(found.groupBy("component_id").count().where("count > 1"), "component_id")
+    members = grouped.join(rows.select(F.col(key).alias("id"), "doc_id"), "id")
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "id"))["id"].alias("first"))
+    others = grouped.join(first, "component_id").where("id <> first").select(F.col("id").alias(key))
+    return rows.join(others, key, "left_anti").select(*docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
