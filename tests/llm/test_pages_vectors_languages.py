@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chemsift.llm.html_text import best_path, blocks, extract_text, main_text
 from chemsift.llm.language_id import fit_languages, identify_language
-from chemsift.llm.pivot_search import nearest_vectors
+from chemsift.llm.pivot_search import PivotIndex, nearest_vectors
 from chemsift.llm.url_filter import count_terms, judge_urls
 
 
@@ -84,13 +84,16 @@ def test_a_page_of_links_has_no_best_container():
     assert best_path(blocks("<body><div><a href='/'>home</a></div></body>")) is None
 
 
-def test_nearest_vectors_reach_the_true_ones(spark):
+# With 20, the footrule ranking cuts most of each list.
+@pytest.mark.parametrize("least_reranked", [500, 20])
+def test_nearest_vectors_reach_the_true_ones(spark, least_reranked):
     random = np.random.default_rng(3)
     vectors = random.normal(size=(3000, 32)).astype(np.float32)
     vectors[100:400] = vectors[100]
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
     rows += [(3000, None), (3001, [0.0] * 32), (3002, [math.nan] * 32), (3003, [None] + [1.0] * 31), (3004, [1.0]), (3005, [math.inf] * 32), (None, [1.0] * 32)]
-    found = nearest_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), F.col("vec_id") % 20 == 0).toPandas()
+    found = nearest_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), F.col("vec_id") % 20 == 0,
+                            index=PivotIndex(least_reranked=least_reranked)).toPandas()
     exact = vectors.astype(np.float64)
     reached = []
     for query, own in found.groupby("query_id"):
