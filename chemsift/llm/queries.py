@@ -12,7 +12,9 @@ from chemsift.llm.html_text import extract_text
 from chemsift.llm.jaccard_join import similar_documents
 from chemsift.llm.language_id import fit_languages, identify_language
 from chemsift.llm.line_dedup import drop_shared_lines
+from chemsift.llm.minhash_forest import near_duplicates
 from chemsift.llm.packing import pack
+from chemsift.llm.phrase_mining import mine_phrases
 from chemsift.llm.pivot_search import nearest_vectors
 from chemsift.llm.secret_scan import BASE_RULES, scan_secrets
 from chemsift.llm.sentencepiece_codec import encode_pieces
@@ -107,3 +109,14 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     base = F.filter("secrets", lambda x: x["kind"].isin([rule.kind for rule in BASE_RULES]))
     return scanned.select("doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"), count("hex").alias("n_hex"),
                           F.sha2(written(base), 256).alias("base_sha256"), written(F.col("secrets")).alias("spans"))
+
+
+def language_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of two or three words that hold together best in each language."""
+    return mine_phrases(_table(spark, data_dir, "documents"), run_dir(spark, "phrase_mining"))
+
+
+def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents connected by very similar sets of word pairs, and which document of each stays."""
+    found = near_duplicates(_table(spark, data_dir, "documents"), run_dir(spark, "minhash_forest"))
+    return found.select(F.col("id").alias("doc_id"), "n_shingles", "component_id", "kept")
