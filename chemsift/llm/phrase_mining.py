@@ -4,8 +4,7 @@ A text is cut into pieces at punctuation and line breaks.  The graph's nodes are
 starts one word later.  Only these edges, three words each, are gathered from the texts.  All shorter counts follow from the flow: a pair
 occurs as often as its edges leave it, plus the times it ends a piece, and a word as often as the pairs that it starts.
 
-Nodes are kept together with their frequent edges.  Where a node has a single one that takes its whole flow, the path is unary: pair and edge
-have the same count, and the pair is no phrase of its own.
+Unary paths are compacted: a node whose whole flow takes a single edge is kept as that edge alone, as both have the same count.
 """
 
 from __future__ import annotations
@@ -16,15 +15,19 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chemsift.llm.shingles import mixed
 from chemsift.operators.topk import top_k_per_group
 
 #: Characters that end a piece.
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 #: Words of a task whose edges are counted together.
-STRETCH = 4_000_000
+STRETCH = 1_500_000
+#: Bytes of text whose edges are brought together in one group.
+GROUPED = 8_000_000
 
 _TO_BREAK = bytes.maketrans(BREAKS, b"\n" * len(BREAKS))
 
@@ -35,29 +38,37 @@ class _Codes(dict):
         return code
 
 
-def _edges(texts: dict[str, list[np.ndarray]], codes: _Codes) -> Iterator[pa.RecordBatch]:
-    """The counted edges of some texts, given as codes of their words; code 0 ends a piece."""
+def _counted(texts: dict[str, list[np.ndarray]], codes: _Codes, groups: int) -> Iterator[pa.RecordBatch]:
+    """The counted edges of some texts, given as codes of their words; code 0 ends a piece.  One row for each group of nodes."""
     words = pa.array(list(codes), pa.binary()).cast(pa.string())
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, codes), np.uint64, len(codes))
     bits = np.uint64((len(codes) - 1).bit_length() or 1)
+    last = np.uint64((1 << int(bits)) - 1)
     for lang, parts in texts.items():
         coded = np.concatenate([*parts, np.zeros(2, np.uint64)])
         first, second, third = coded[:-2], coded[1:-1], coded[2:]
         third = np.where(second == 0, np.uint64(0), third)
         nodes, node = np.unique((first << bits | second)[first > 0], return_inverse=True)
         edges, n = np.unique(node.astype(np.uint64) << bits | third[first > 0], return_counts=True)
-        last = np.uint64((1 << int(bits)) - 1)
-        for at in range(0, len(edges), 100_000):
-            some = edges[at:at + 100_000]
-            node = nodes[some >> bits]
-            one, two, three = (words.take(pa.array(code.astype(np.int64))) for code in (node >> bits, node & last, some & last))
-            yield pa.record_batch({"lang": pa.array([lang] * len(some), pa.string()), "node": pc.binary_join_element_wise(one, two, " "),
-                                   "next": three, "n": pa.array(n[at:at + 100_000])})
-
-
-def phrase_edges(df: DataFrame, text: str, lang: str) -> DataFrame:
-    """(lang, node, next, n): counted edges of the graph, each perhaps in several rows.
-
-    ``node`` has two words, or one and a space where a piece ends after it; ``next`` is empty where it ends after the node.
+        group = (mixed(hashes[nodes >> bits] + mixed(hashes[nodes & last])) % np.uint64(groups)).astype(np.int32)[edges >> bits]
+        order = np.argsort(group, kind="stable")
+        edges, n, group = edges[order], n[order], group[order]
+        node = nodes[edges >> bits]
+        starts = np.flatnonzero(np.r_[True, group[1:] != group[:-1]]) if len(group) else []
+        for start, end in zip(starts, [*starts[1:], len(group)]):
+            part = slice(start, end)
+            one, two, three = (words.take(pa.array(code[part].astype(np.int64))) for code in (node >> bits, node & last, edges & last))
+            table = pa.record_batch({"one": one, "two": two, "three": three, "n": pa.array(n[part])})
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+                stream.write(table)
+            yield pa.record_batch({"lang": [lang], "part": pa.array(group[start:start + 1]), "edges": pa.array([sink.getvalue().to_pybytes()], pa.binary())})
+
+
+def phrase_edges(df: DataFrame, text: str, lang: str, groups: int) -> DataFrame:
+    """(lang, part, edges): the counted edges of the graph, packed by stretches of text; all edges of a node have the same ``part``.
+
+    An edge has the words ``one``, ``two`` and ``three``.  Where a piece ends, the words after it are empty.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,28 +83,37 @@ def phrase_edges(df: DataFrame, text: str, lang: str) -> DataFrame:
                 texts[spoken].append(np.fromiter(map(codes.__getitem__, words), np.uint64, len(words)))
                 size += len(words)
                 if size > STRETCH:
-                    yield from _edges(texts, codes)
+                    yield from _counted(texts, codes, groups)
                     codes, texts, size = _Codes({b"": 0}), defaultdict(list), 0
-        yield from _edges(texts, codes)
+        yield from _counted(texts, codes, groups)
 
     rows = df.select(F.coalesce(F.col(lang), F.lit("und")).alias("lang"), F.col(text).alias("text"))
-    return rows.mapInArrow(count, "lang string, node string, next string, n bigint")
+    return rows.mapInArrow(count, "lang string, part int, edges binary")
 
 
 def phrase_flows(edges: DataFrame, least: int) -> DataFrame:
-    """(lang, word, node, edges, n): what flows through the graph.
+    """(lang, one, two, three, n): what flows through the graph, counted over all texts.
 
-    Nodes with a flow of ``least`` or more have a row each, with their edges that are as frequent.  One more row of each word, without a node,
-    adds up the flow of its other nodes and the times it ends a piece.
+    There is a row for each edge and for each node (``three`` is empty) with a flow of ``least`` or more, and one for each word (``two`` is empty,
+    too) with the flow of all nodes that it starts.  An unary path, a node whose whole flow takes a single edge, has a row for the edge only.
     """
-    # All edges of a node meet in one partition, so counting edges and nodes takes a single shuffle of the edges.
-    counted = edges.repartition("lang", "node").groupBy("lang", "node", "next").agg(F.sum("n").alias("n"))
-    frequent = F.when((F.col("n") >= least) & (F.col("next") != ""), F.struct("next", "n"))
-    nodes = counted.groupBy("lang", "node").agg(F.sum("n").alias("n"), F.collect_list(frequent).alias("edges"))
-    kept = (F.col("n") >= least) & ~F.col("node").endswith(" ")
-    return (nodes.select("lang", F.substring_index("node", " ", 1).alias("word"), F.when(kept, F.col("node")).alias("node"),
-                         F.when(kept, F.col("edges")).alias("edges"), "n")
-            .groupBy("lang", "word", "node", "edges").agg(F.sum("n").alias("n")))
+
+    def flow(packed: pa.Table) -> pa.Table:
+        table = pa.concat_tables(pa.ipc.open_stream(part.as_py()).read_all() for part in packed["edges"])
+        table = table.group_by(["one", "two", "three"]).aggregate([("n", "sum")]).rename_columns(["one", "two", "three", "n"])
+        nodes = table.group_by(["one", "two"]).aggregate([("n", "sum"), ("n", "max")]).rename_columns(["one", "two", "n", "most"])
+        words = nodes.group_by(["one"]).aggregate([("n", "sum")]).rename_columns(["one", "n"])
+        frequent = table.filter((pc.field("n") >= least) & (pc.field("three") != ""))
+        # Where a piece ends after the node, the greatest part of the flow may be no edge.
+        ended = table.filter(pc.field("three") == "").select(["one", "two"]).append_column("ends", pa.repeat(True, pc.sum(pc.equal(table["three"], "")).as_py() or 0))
+        nodes = nodes.filter((pc.field("n") >= least) & (pc.field("two") != "")).join(ended, ["one", "two"])
+        nodes = nodes.filter((pc.field("n") > pc.field("most")) | pc.field("ends").is_valid())
+        made = [frequent, nodes.select(["one", "two", "n"]), words]
+        made = pa.concat_tables(made, promote_options="default").select(["one", "two", "three", "n"])
+        return made.add_column(0, "lang", pa.repeat(packed["lang"][0], len(made)))
+
+    return (edges.groupBy("lang", "part").applyInArrow(flow, "lang string, one string, two string, three string, n bigint")
+            .groupBy("lang", "one", "two", "three").agg(F.sum("n").alias("n")))
 
 
 def mine_phrases(df: DataFrame, folder: str, text: str = "text", lang: str = "lang", least: int = 10, covered: int = 50, most: int = 2000) -> DataFrame:
@@ -105,16 +125,21 @@ def mine_phrases(df: DataFrame, folder: str, text: str = "text", lang: str = "la
     count as ``und``.  Intermediate tables go below ``folder``.
     """
     spark = df.sparkSession
-    flows = phrase_flows(phrase_edges(df, text, lang), least)
+    groups = (df.agg(F.sum(F.octet_length(text))).head()[0] or 0) // GROUPED + 1
+    flows = phrase_flows(phrase_edges(df, text, lang, groups), least)
     flows.write.parquet(f"{folder}/flows")
     flows = spark.read.schema(flows.schema).parquet(f"{folder}/flows")
 
-    words = flows.groupBy("lang", "word").agg(F.sum("n").alias("n"))
+    words = flows.where("two is null").select("lang", F.col("one").alias("word"), "n")
     totals = words.groupBy("lang").agg(F.sum("n").alias("total"))
     ones = words.where(F.col("n") >= least)
-    nodes = flows.where("node is not null")
-    twos = nodes.select("lang", "node", "n")
-    threes = nodes.select("lang", "word", "node", F.col("n").alias("node_n"), F.inline("edges").alias("next", "n"))
+    node = F.concat_ws(" ", "one", "two")
+    edges = flows.where("three is not null").select("lang", F.col("one").alias("word"), node.alias("node"), F.col("three").alias("next"), "n")
+    branching = flows.where("two is not null and three is null").select("lang", node.alias("node"), "n")
+    # An unary path's only edge has the count of its node.
+    unary = edges.select("lang", "node", "n").join(branching, ["lang", "node"], "left_anti")
+    twos = branching.union(unary)
+    threes = edges.join(twos.withColumnRenamed("n", "node_n"), ["lang", "node"])
 
     def count_of(part: str, number: str, table: DataFrame, key: str) -> DataFrame:
         return table.select("lang", F.col(key).alias(part), F.col("n").alias(number))
