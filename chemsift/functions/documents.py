@@ -2,7 +2,7 @@
 
 Two parses are used, both JVM-side:
 
-- a *lenient* header parse (``from_json`` with a corrupt-record column) that, like
+- a *lenient* header parse (``from_json``) that, like
   Python's ``json`` module, accepts a bare ``NaN`` and lets a repeated key keep
   its last value.  It decides whether a body is JSON at all and gives the status;
 - a *strict* parse (``try_parse_json`` into VARIANT) that refuses ``NaN``,
@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_HEADER_SCHEMA = "job_id string, status variant, error string, _corrupt string"
+_HEADER_SCHEMA = "job_id: string, status: variant, error: string"
 
 # Accepted time text: date, space or 'T', clock time with optional fraction,
 # then an optional 'Z' or UTC offset that is dropped (the written clock time is kept).
@@ -28,13 +28,19 @@ _END = "end of document"
 
 
 def header(body: Column) -> Column:
-    """Lenient parse of the top-level keys needed to classify a response."""
-    return F.from_json(body, _HEADER_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "false"})
+    """Lenient parse of the top-level keys needed to classify a response; NULL unless the body is exactly one JSON object.
+
+    The parser stops after one object, so the body is read as the first of two array elements: the second shows that nothing else followed.
+    """
+    closing = f'{{"job_id":"{_END}"}}'
+    read = F.from_json(F.concat(F.lit("["), body, F.lit(f",{closing}]")), f"array<struct<{_HEADER_SCHEMA}>>", {"allowSingleQuotes": "false"})
+    whole = F.filter(F.array(read), lambda x: (F.size(x) == 2) & (F.get(x, F.lit(1))["job_id"] == _END))
+    return F.get(F.get(whole, F.lit(0)), F.lit(0))
 
 
 def parseable(h: Column) -> Column:
     """True when the lenient parse found one JSON object."""
-    return F.coalesce(h.isNotNull() & h["_corrupt"].isNull(), F.lit(False))
+    return h.isNotNull()
 
 
 def header_status(h: Column) -> Column:
@@ -142,7 +148,7 @@ def document(h: Column, v: Column) -> Column:
     """Everything the loaders need from one body, as a struct.
 
     ``h`` is the lenient :func:`header` and ``v`` the :func:`strict` parse of the
-    same body; callers project both as columns first so each is computed once.
+    same body; :func:`parsed` works out both once.
 
     Fields: ``parseable`` (lenient), ``status`` (as classified), ``error``,
     ``valid``, ``reason`` (first failed check, NULL when valid), ``job_id``,
@@ -180,3 +186,10 @@ def document(h: Column, v: Column) -> Column:
         comp.alias("completion_time"),
         props.alias("properties"),
     )
+
+
+def parsed(body: Column, loadable: Column | None = None) -> Column:
+    """The :func:`document` of a body, read once however many fields are used; with ``loadable`` false, only its header counts."""
+    v = strict(body) if loadable is None else F.when(loadable, strict(body))
+    both = F.array(F.struct(header(body).alias("h"), v.alias("v")))
+    return F.get(F.transform(both, lambda x: document(x["h"], x["v"])), F.lit(0))

@@ -29,21 +29,17 @@ _META = ["smiles", "inchi", "formula", "calculation_type", "submission_time"]
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Poll responses with their classification (status, terminal, error) and parsed document."""
     transport = F.col("transport_error").isNotNull()
-    df = (responses.withColumn("_h", D.header(F.col("body")))
-          .withColumn("_v", F.when(~transport, D.strict(F.col("body")))))
-    ok = D.parseable(F.col("_h"))
-    status = F.when(transport | ~ok, F.lit("ERROR")).otherwise(D.header_status(F.col("_h")))
+    df = responses.withColumn("doc", D.parsed(F.col("body"), ~transport))
+    failure = transport | ~F.col("doc.parseable")
     error = (F.when(transport, F.col("transport_error"))
-             .when(~ok, F.lit(UNPARSEABLE))
-             .otherwise(F.col("_h")["error"]))
-    return (df.withColumn("status", status)
+             .when(failure, F.lit(UNPARSEABLE))
+             .otherwise(F.col("doc.error")))
+    return (df.withColumn("status", F.when(failure, F.lit("ERROR")).otherwise(F.col("doc.status")))
             .withColumn("terminal", is_terminal(F.col("status")))
             .withColumn("error", error)
-            .withColumn("doc", D.document(F.col("_h"), F.col("_v")))
-            .withColumn("kind", F.when(transport | ~ok, F.lit("failure"))
+            .withColumn("kind", F.when(failure, F.lit("failure"))
                         .when(F.col("doc.valid"), F.lit("valid"))
-                        .otherwise(F.lit("invalid")))
-            .drop("_h", "_v"))
+                        .otherwise(F.lit("invalid"))))
 
 
 def classify_responses(responses: DataFrame) -> DataFrame:
@@ -57,19 +53,20 @@ def response_documents(parsed: DataFrame) -> DataFrame:
 
 
 def file_documents(result_files: DataFrame) -> DataFrame:
-    """Document frame of archived result files, ordered by ``(modified_at, path)``."""
-    df = (result_files.withColumn("_h", D.header(F.col("content")))
-          .withColumn("_v", D.strict(F.col("content"))))
-    doc = D.document(F.col("_h"), F.col("_v"))
-    return (df.select(F.struct("modified_at", "path").alias("seq"), "path",
-                      F.lit(None).cast("string").alias("job_id"), doc.alias("doc"))
-            .withColumn("status", F.col("doc.raw_status"))
-            .withColumn("kind", F.when(F.col("doc.valid"), F.lit("valid")).otherwise(F.lit("invalid"))))
+    """Document frame of archived result files, ordered by ``(modified_at, path)``; invalid files keep their ``content``."""
+    df = result_files.select("path", "modified_at", "content", D.parsed(F.col("content")).alias("doc"))
+    return df.select(F.struct("modified_at", "path").alias("seq"), "path", F.lit(None).cast("string").alias("job_id"), "doc",
+                     F.when(~F.col("doc.valid"), F.col("content")).alias("content"), F.col("doc.raw_status").alias("status"),
+                     F.when(F.col("doc.valid"), F.lit("valid")).otherwise(F.lit("invalid")).alias("kind"))
 
 
 def read_results(result_files: DataFrame) -> DataFrame:
     """One row per result file: validity and the typed fields, all NULL when invalid."""
-    d = file_documents(result_files)
+    return typed_results(file_documents(result_files))
+
+
+def typed_results(d: DataFrame) -> DataFrame:
+    """:func:`read_results` of a document frame that is read already."""
     valid = F.col("doc.valid")
 
     def pick(name):
@@ -81,11 +78,10 @@ def read_results(result_files: DataFrame) -> DataFrame:
                     pick("submission_time").alias("submission_time"), pick("completion_time").alias("completion_time"))
 
 
-def result_file_rejects(result_files: DataFrame) -> DataFrame:
-    """Invalid result files with the first failed check and their raw content, for quarantine."""
-    d = file_documents(result_files).filter(~F.col("doc.valid"))
-    return d.join(result_files.select("path", "content"), "path").select("path", F.col("doc.reason").alias("reason"),
-                                                                         "content")
+def result_file_rejects(docs: DataFrame) -> DataFrame:
+    """Invalid files of a document frame with the first failed check and their raw content, for quarantine."""
+    return (docs.filter(F.col("kind") == "invalid")
+            .select("path", F.col("seq.modified_at").alias("modified_at"), F.col("doc.reason").alias("reason"), "content"))
 
 
 def document_rejects(parsed: DataFrame) -> DataFrame:

@@ -9,14 +9,13 @@ polled very often does not end up as one large group.
 
 from __future__ import annotations
 
-
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chemsift.functions.times import truncated
 from chemsift.functions.status import is_failure, is_success
 from chemsift.operators.ordering import dense_index
+from chemsift.operators.prepare import counted_acks, split_prepared
 
 
 def job_polls(parsed: DataFrame) -> DataFrame:
@@ -206,3 +205,24 @@ def hourly_completions(parsed: DataFrame) -> DataFrame:
             .orderBy("window_start"))
 
 
+def in_batches(parsed: DataFrame, batches: int) -> DataFrame:
+    """The responses with the number of their ``batch`` from 1: as many equal parts of the log in seq order."""
+    total = parsed.agg(F.count(F.lit(1)).alias("_total"))
+    return (dense_index(parsed, "seq", name="_index").crossJoin(F.broadcast(total))
+            .withColumn("batch", F.floor(F.col("_index") * batches / F.col("_total")).cast("int") + 1).drop("_index", "_total"))
+
+
+def molecule_outcomes(mols: DataFrame, structures: DataFrame, acks: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Each listed molecule with its job and outcome: REJECTED without a structure, REFUSED without a job, the status of the
+    job's first terminal response, or PENDING; ``error`` is that response's own."""
+    accepted = split_prepared(mols, structures).select("seq", "accepted")
+    own = F.when(F.col("transport_error").isNotNull() | F.col("doc.parseable"), F.col("error"))
+    # Finished before they are joined: a job polled very often gives one row.
+    finished = (parsed.filter("terminal").select("job_id", "seq", "status", own.alias("error"))
+                .groupBy("job_id").agg(F.min_by(F.struct("status", "error"), "seq").alias("end")))
+    job = F.when(F.col("accepted"), F.col("job_id"))
+    return (mols.join(accepted, "seq").join(counted_acks(acks).select("seq", "job_id"), "seq", "left").withColumn("job_id", job)
+            .join(finished, "job_id", "left")
+            .select("seq", "source_file", "smiles", "job_id",
+                    F.when(~F.col("accepted"), "REJECTED").when(F.col("job_id").isNull(), "REFUSED")
+                    .otherwise(F.coalesce("end.status", F.lit("PENDING"))).alias("outcome"), F.col("end.error").alias("error")))

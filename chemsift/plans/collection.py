@@ -17,7 +17,8 @@ from chemsift.session import run_dir
 from chemsift.sources.outputs import materialize, write_archive
 from chemsift.sources.queue import read_pending as _read_pending
 from chemsift.sources.queue import write_pending as _write_pending
-from chemsift.sources.store import Store
+from chemsift.sources.files import read_result_folder
+from chemsift.sources.store import Store, init_store, open_store
 from chemsift.sources.tables import Tables, table_path
 
 @dataclass
@@ -159,35 +160,71 @@ def append_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed result documents of the archived files; invalid files are quarantined with their reason."""
-    files = Tables(spark, data_dir).result_files
-    materialize(I.result_file_rejects(files), f"{run_dir(spark, 'read_results')}/quarantine")
-    return I.read_results(files)
+    out = run_dir(spark, "read_results")
+    docs = materialize(I.file_documents(Tables(spark, data_dir).result_files), f"{out}/documents")
+    materialize(I.result_file_rejects(docs), f"{out}/quarantine")
+    return I.typed_results(docs)
 
 
-def _file_load(t: Tables):
-    docs = I.file_documents(t.result_files).filter(F.col("kind") == "valid")
-    return docs, I.flatten_calculations(docs)
+def file_result_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archived files that cannot be loaded, written with the reason and their content to a quarantine table."""
+    rejects = I.result_file_rejects(I.file_documents(Tables(spark, data_dir).result_files))
+    return materialize(rejects, f"{run_dir(spark, 'file_result_rejects')}/quarantine")
+
+
+def collect_results_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Finishing responses of queued jobs that one collection run can't load, written with reason and body to a quarantine table."""
+    t = Tables(spark, data_dir)
+    finishing = J.finishing_responses(t.pending_queue, I.parse_responses(t.responses))
+    rejects = I.document_rejects(finishing.filter(F.col("kind") == "invalid"))
+    return materialize(rejects, f"{run_dir(spark, 'collect_results_rejects')}/quarantine")
+
+
+def _file_load(docs: DataFrame):
+    valid = docs.filter(F.col("kind") == "valid")
+    return valid, I.flatten_calculations(valid)
+
+
+def load_documents(store: Store, docs: DataFrame, version: int) -> tuple[DataFrame, DataFrame]:
+    """Upserts the valid documents of a document frame; returns the new calculations and properties, written as ``version``."""
+    valid, flat = _file_load(docs)
+    calcs, props = store.read("calculations", below=version), store.read("calc_properties", below=version)
+    return (store.write("calculations", I.upsert_calculations(calcs, flat), version),
+            store.write("calc_properties", I.replace_properties(props, flat, I.explode_properties(valid)), version))
+
+
+def rebuild_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuilds both store tables from a folder of result files, subfolders included, in the order of their paths.
+
+    Returns the calculations with the number of each one's properties.  Files that cannot be loaded go to a quarantine table.
+    """
+    out = run_dir(spark, "rebuild_store")
+    docs = materialize(I.file_documents(read_result_folder(spark, folder)), f"{out}/documents")
+    materialize(I.result_file_rejects(docs), f"{out}/quarantine")
+    init_store(spark, f"{out}/store")
+    calcs, props = load_documents(open_store(spark, f"{out}/store"), docs, 1)
+    counts = props.groupBy(F.col("calculation_id").alias("id")).agg(F.count(F.lit(1)).alias("properties"))
+    return calcs.join(counts, "id", "left").select(*CALCULATION_COLUMNS, F.coalesce("properties", F.lit(0)).cast("bigint").alias("properties"))
 
 
 def load_result_files_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the valid archived result files (newest per job wins); returns the new properties table."""
-    t = Tables(spark, data_dir)
     out = run_dir(spark, "load_result_files_upsert")
-    materialize(I.result_file_rejects(t.result_files), f"{out}/rejects")
-    docs, flat = _file_load(t)
-    store = Store(spark, f"{out}/store", base=data_dir)
-    store.write("calculations", I.upsert_calculations(t.calculations, flat), 1)
-    props = store.write("calc_properties", I.replace_properties(t.calc_properties, flat, I.explode_properties(docs)), 1)
+    # Every file is parsed once; rejects, calculations and properties come from the written documents.
+    docs = materialize(I.file_documents(Tables(spark, data_dir).result_files), f"{out}/documents")
+    materialize(I.result_file_rejects(docs), f"{out}/rejects")
+    _, props = load_documents(Store(spark, f"{out}/store", base=data_dir), docs, 1)
     return props.select("calculation_id", "property_name", F.col("property_value").cast("double"), "units")
 
 
 def load_result_files_insert_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert-only load of the valid archived files: the outcome of each document."""
     t = Tables(spark, data_dir)
-    docs, flat = _file_load(t)
+    out = run_dir(spark, "load_result_files_insert_only")
+    docs, flat = _file_load(materialize(I.file_documents(t.result_files), f"{out}/documents"))
     strict = I.explode_properties(docs, strict=True)
     inserted, added = I.append_results(t.calculations, flat, strict)
-    store = Store(spark, f"{run_dir(spark, 'load_result_files_insert_only')}/store", base=data_dir)
+    store = Store(spark, f"{out}/store", base=data_dir)
     inserted = materialize(inserted, f"{store.snapshots}/_inserted")
     store.write("calculations", t.calculations.unionByName(inserted.select(*CALCULATION_COLUMNS)), 1)
     store.write("calc_properties", t.calc_properties.unionByName(added.select(*PROPERTY_COLUMNS)), 1)

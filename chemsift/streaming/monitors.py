@@ -116,7 +116,7 @@ def start_archive_stream(spark: SparkSession, folder: str, out: str, checkpoint:
             F.col("doc.job_id").alias("job_id"), "path", F.col("doc.raw_status").alias("status"),
             F.col("seq.modified_at").alias("modified_at"))
         valid.write.mode("overwrite").partitionBy("status").parquet(f"{out}/archive/batch_id={batch_id}")
-        I.result_file_rejects(batch).write.mode("overwrite").parquet(f"{out}/quarantine/batch_id={batch_id}")
+        I.result_file_rejects(docs).write.mode("overwrite").parquet(f"{out}/quarantine/batch_id={batch_id}")
 
     return (files.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
