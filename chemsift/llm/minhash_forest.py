@@ -5,8 +5,9 @@ reads the values in a sequence of its own, so documents with similar sets stand
 share, the closer they are.  A document's candidates are its neighbours in every order.  No depth is fixed for the prefix.  In a sparse
 region a short one brings documents together, and in a dense region only long ones do.
 
-Among the neighbours, one bit of each value tells whether two sets can be similar enough.  What remains is confirmed on the whole sets, a
-few partners of each document at a time, and pairs that other links have connected by then are left out.
+Among the neighbours, a bit of each value and the parity of the sets' parts tell which can be similar enough.  What remains is confirmed on the
+whole sets: a few times the most alike partner of each document, then all others.  Neighbours that links have connected by then are left out, so
+large groups of near copies cost little more than others.
 
 A pair is lost only if none of the orders brings it together.  The number of orders grows with the documents and keeps the chance of that at
 about one in a million for pairs that are just similar enough, and below for others.
@@ -19,11 +20,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chemsift.llm.components import connected_components
-from chemsift.llm.shingles import mixed, shingle_set
+from chemsift.llm.shingles import mixed, parity, shingle_set
 from chemsift.llm.text_pairs import similar_pairs
 
 #: MinHash values of a signature.
@@ -32,13 +33,12 @@ VALUES = 128
 LEVELS = 8
 #: Neighbours on each side that a document is compared with in each order.
 NEIGHBOURS = 50
-#: The most alike of them that become candidates.
-MOST_ALIKE = 8
+#: 64-bit numbers for the parity of a set's parts.
+PARITY_WORDS = 4
+#: Rounds in which each document is compared with its most alike partner only.  One more round compares all that are left.
+BEST_ROUNDS = 3
 #: Share of its prefix that a signature is assumed to have in common with one of an unrelated document.
 UNRELATED = 0.1
-#: Candidates of a document that are confirmed in each round; after the last round, all others.
-CONFIRMED = (1, 4, 16)
-
 _numbers = np.random.default_rng(20).integers(0, 1 << 63, (2, VALUES, 1), dtype=np.uint64)
 FACTORS, SHIFTS = _numbers[0] | np.uint64(1), _numbers[1]
 
@@ -64,7 +64,10 @@ def most_differing(percent: int) -> int:
 
 
 def _sign(df: DataFrame, width: int) -> DataFrame:
-    """(id, n_shingles, x, y, signature) of every row of ``df`` (id, text); x and y stand for the content of the set."""
+    """(id, n_shingles, x, y, signature) of every row of ``df`` (id, text); x and y stand for the content of the set.
+
+    The signature ends with the parity of the set's parts.
+    """
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -72,7 +75,7 @@ def _sign(df: DataFrame, width: int) -> DataFrame:
             for text in batch["text"]:
                 s = shingle_set(text.as_py(), width)
                 rows.append((len(s), mixed(s).sum(dtype=np.uint64), mixed(s + np.uint64(1)).sum(dtype=np.uint64)))
-                signatures.append(signature(s).tobytes() if len(s) else None)
+                signatures.append(signature(s).tobytes() + parity(s, PARITY_WORDS).tobytes() if len(s) else None)
             made = np.array(rows, np.uint64).reshape(-1, 3).view(np.int64)
             yield pa.record_batch([batch["id"], *(pa.array(made[:, k]) for k in range(3)), pa.array(signatures, pa.binary())],
                                   names=["id", "n_shingles", "x", "y", "signature"])
@@ -81,55 +84,65 @@ def _sign(df: DataFrame, width: int) -> DataFrame:
 
 
 def _placed(signed: DataFrame, orders: int) -> DataFrame:
-    """One row per document and order: the label that gives its place, and a bit of each value (left, right)."""
+    """One row per document and order: the label that gives its place, and a sketch of a bit of each value and the set's parity.
+
+    ``signed`` has the columns id, component, n_shingles and signature.
+    """
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequences = [np.random.default_rng(k).permutation(VALUES)[:LEVELS] for k in range(orders)]
         for batch in batches:
-            values = np.frombuffer(b"".join(batch["signature"].to_pylist()), np.uint16).reshape(-1, VALUES)
-            bits = np.packbits((values & 1).astype(np.uint8), axis=1).view(np.int64)
+            stored = np.frombuffer(b"".join(batch["signature"].to_pylist()), np.uint8).reshape(-1, 2 * VALUES + 8 * PARITY_WORDS)
+            values = np.ascontiguousarray(stored[:, :2 * VALUES]).view(np.uint16)
+            sketches = np.concatenate([np.packbits((values & 1).astype(np.uint8), axis=1), stored[:, 2 * VALUES:]], axis=1)
+            sketches = pa.array([sketch.tobytes() for sketch in sketches], pa.binary())
             for number, sequence in enumerate(sequences):
                 label = np.ascontiguousarray(values[:, sequence], ">u2").view(">i8").astype(np.int64)
-                yield pa.record_batch([pa.array(np.full(len(values), number, np.int32)), pa.array(label[:, 0]), pa.array(label[:, 1]), batch["id"],
-                                       batch["n_shingles"], pa.array(bits[:, 0]), pa.array(bits[:, 1])], names=names)
+                yield pa.record_batch([pa.array(np.full(len(values), number)), pa.array(label[:, 0]), pa.array(label[:, 1]), batch["id"],
+                                       batch["component"], batch["n_shingles"], sketches], names=[*names, "sketch"])
+
+    names = ["number", "first", "second", "id", "component", "size"]
+    return signed.mapInArrow(place, ", ".join(f"{name} bigint" for name in names) + ", sketch binary")
 
-    names = ["number", "first", "second", "id", "size", "left", "right"]
-    return signed.select("id", "n_shingles", "signature").mapInArrow(
-        place, "number int, first bigint, second bigint, id bigint, size bigint, left bigint, right bigint")
 
+def _neighbours(placed: DataFrame, percent: int, best_only: bool) -> DataFrame:
+    """(id, partner, differing) for documents of different components that are neighbours in an order and can be similar.
 
-def _neighbours(placed: DataFrame, percent: int) -> DataFrame:
-    """(a, b, differing): for each document the most alike of those just before it in each order."""
+    If ``best_only``, every document that has partners comes with the most alike one.  Else all pairs are returned, the smaller id first.
+    """
     most = most_differing(percent)
+    words = VALUES // 64
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before = None
+        numbers, sketches = np.zeros((3, 0), np.int64), np.zeros((words + PARITY_WORDS, 0), np.uint64)
         for batch in batches:
-            new = np.stack([batch[name].to_numpy() for name in ("id", "size", "left", "right")])
-            rows = new if before is None else np.concatenate([before, new], axis=1)
-            start, n = rows.shape[1] - new.shape[1], new.shape[1]
-            ids, size = rows[:2]
-            left, right = rows[2:].view(np.uint64)  # of signed numbers, the bits of the absolute value would count
-            differing = np.full((NEIGHBOURS, n), VALUES + 1, np.int16)
-            for back in range(1, min(NEIGHBOURS, rows.shape[1] - 1) + 1):
-                skipped = max(0, back - start)
-                this, that = slice(start + skipped, None), slice(start + skipped - back, rows.shape[1] - back)
-                bits = np.bitwise_count(left[this] ^ left[that]) + np.bitwise_count(right[this] ^ right[that])
-                a, b = np.minimum(size[this], size[that]), np.maximum(size[this], size[that])
-                can = (bits <= most) & (100 * a >= percent * b) & (ids[this] != ids[that])
-                differing[back - 1, skipped:] = np.where(can, bits, VALUES + 1)
-            some = np.flatnonzero(differing.min(axis=0) <= most)
-            best = np.argsort(differing[:, some], axis=0, kind="stable")[:MOST_ALIKE]
-            bits = np.take_along_axis(differing[:, some], best, axis=0)
-            rank, column = np.nonzero(bits <= most)
-            later = start + some[column]
-            earlier = later - best[rank, column] - 1
-            yield pa.record_batch({"a": np.minimum(ids[later], ids[earlier]), "b": np.maximum(ids[later], ids[earlier]),
-                                   "differing": bits[rank, column].astype(np.int32)})
-            before = rows[:, -NEIGHBOURS:]
+            start = numbers.shape[1]
+            numbers = np.concatenate([numbers, np.stack([batch[name].to_numpy() for name in ("id", "component", "size")])], axis=1)
+            new = np.frombuffer(b"".join(batch["sketch"].to_pylist()), np.uint64).reshape(len(batch), -1).T
+            sketches = np.concatenate([sketches, new], axis=1)
+            (ids, component, size), end, found = numbers, numbers.shape[1], []
+            for back in range(1, min(NEIGHBOURS, end - 1) + 1):
+                later = np.arange(max(start, back), end)
+                differing = sum(np.bitwise_count(row[later] ^ row[later - back]) for row in sketches[:words])
+                near = np.flatnonzero((differing <= most) & (component[later] != component[later - back]))
+                later, differing = later[near], differing[near]
+                earlier = later - back
+                # The parity differs in no more bits than the sets do in shingles, and similar sets don't differ in more than this.
+                odd = sum(np.bitwise_count(row[later] ^ row[earlier]).astype(np.int64) for row in sketches[words:])
+                can = (100 + percent) * odd <= (100 - percent) * (size[later] + size[earlier])
+                found.append(np.stack([ids[later], ids[earlier], differing.astype(np.int64)])[:, can])
+            pairs = np.concatenate(found, axis=1) if found else np.zeros((3, 0), np.int64)
+            if best_only:
+                pairs = np.concatenate([pairs, pairs[[1, 0, 2]]], axis=1)
+                pairs = pairs[:, np.lexsort((pairs[1], pairs[2], pairs[0]))]
+                pairs = pairs[:, np.unique(pairs[0], return_index=True)[1]]
+            else:
+                pairs = np.unique(np.stack([pairs[:2].min(axis=0), pairs[:2].max(axis=0), pairs[2]]), axis=1)
+            yield pa.record_batch([pa.array(row) for row in pairs], names=["id", "partner", "differing"])
+            numbers, sketches = numbers[:, -NEIGHBOURS:], sketches[:, -NEIGHBOURS:]
 
     in_order = placed.repartitionByRange("number", "first", "second", "id").sortWithinPartitions("number", "first", "second", "id")
-    return in_order.mapInArrow(compare, "a bigint, b bigint, differing int").groupBy("a", "b").agg(F.min("differing").alias("differing"))
+    return in_order.mapInArrow(compare, "id bigint, partner bigint, differing bigint")
 
 
 def near_duplicates(df: DataFrame, folder: str, text: str = "text", doc_id: str = "doc_id", percent: int = 80, width: int = 2) -> DataFrame:
@@ -156,23 +169,27 @@ def near_duplicates(df: DataFrame, folder: str, text: str = "text", doc_id: str
     repeated = signed.where("id is not null").groupBy("id").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     unlike = named.join(copies.join(repeated, "id", "left_anti"), "id", "left_anti")
 
-    candidates = written("candidates", _neighbours(_placed(unlike, number_of_orders(unlike.count(), percent)), percent))
-    links = written("links", copies.select(F.col("first").alias("a"), F.col("id").alias("b")))
+    links = copies.select(F.col("first").alias("a"), F.col("id").alias("b"))
     found = written("found", connected_components(links, f"{folder}/components"))
-    texts = rows.where("id is not null")
-    for number in range(len(CONFIRMED) + 1):
-        component = found.select("id", "component")
-        apart = (candidates.join(component.toDF("a", "of_a"), "a", "left").join(component.toDF("b", "of_b"), "b", "left")
-                 .where("coalesce(of_a, a) <> coalesce(of_b, b)").select("a", "b", "differing"))
-        place = F.row_number().over(Window.partitionBy("b").orderBy("differing", "a"))
-        ranked = written(f"apart-{number}", apart.withColumn("place", place))
-        chosen = ranked.where(F.col("place") <= CONFIRMED[number]) if number < len(CONFIRMED) else ranked
-        more = written(f"links-{number}", similar_pairs(texts, chosen.select("a", "b"), percent, width))
+    orders = number_of_orders(unlike.count(), percent)
+    texts, compared = rows.where("id is not null"), None
+    for number in range(BEST_ROUNDS + 1):
+        current = unlike.join(found, "id", "left").select("id", F.coalesce("component", "id").alias("component"), "n_shingles", "signature")
+        near = _neighbours(_placed(current, orders), percent, number < BEST_ROUNDS)
+        if number < BEST_ROUNDS:
+            near = near.groupBy("id").agg(F.min(F.struct("differing", "partner"))["partner"].alias("partner"))
+        pairs = near.select(F.least("id", "partner").alias("a"), F.greatest("id", "partner").alias("b")).distinct()
+        pairs = written(f"pairs-{number}", pairs if compared is None else pairs.join(compared, ["a", "b"], "left_anti"))
+        if compared is None:
+            # Documents without a partner now won't have one later, so only the others go on.
+            partnered = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+            texts = written("texts", texts.join(partnered, "id", "left_semi"))
+            unlike = written("partnered", unlike.join(partnered, "id", "left_semi"))
+        compared = pairs if compared is None else compared.union(pairs)
+        more = written(f"links-{number}", similar_pairs(texts, pairs, percent, width))
         if more.head(1):
             stars = found.select(F.col("component").alias("a"), F.col("id").alias("b"))
             found = written(f"found-{number}", connected_components(stars.union(more), f"{folder}/components-{number}"))
-        if number < len(CONFIRMED):
-            candidates = ranked.where(F.col("place") > CONFIRMED[number]).drop("place")
     component = F.coalesce("component", "id")
     return (signed.join(found, "id", "left")
             .select("id", "n_shingles", component.alias("component_id"), F.coalesce(component == F.col("id"), F.lit(True)).alias("kept")))

@@ -50,3 +50,12 @@ def is_similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
         return False
     shared = len(np.intersect1d(a, b, assume_unique=True))
     return 100 * shared >= percent * (len(a) + len(b) - shared)
+
+
+def parity(shingles: np.ndarray, words: int) -> np.ndarray:
+    """``words`` 64-bit numbers with a bit for each part of the hash range: whether an odd number of shingles fall there.
+
+    They differ in no more bits than the sets differ in shingles.
+    """
+    bits = np.bincount((mixed(shingles) >> np.uint64(32)).astype(np.int64) % (64 * words), minlength=64 * words) % 2
+    return np.packbits(bits.astype(np.uint8)).view(np.uint64)
