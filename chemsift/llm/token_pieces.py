@@ -39,7 +39,7 @@ class WordTokenizer:
         return text.replace("\n", " ").split(" ")
 
     def _words(self, words: list[str]) -> list[bytes]:
-        marked = {w: w[:-1] for w in words if w[-1:] in self.marks and w[-2:-1].isalpha()}
+        marked = {w: w[:-1] for w in words if w[-1:] in self.marks and w[-2:-1].lower()[-1:].isalpha()}  # a lower-cased İ ends in a combining dot
         known = self.cache.known
         bare = {w for w in (marked.get(w, w) for w in words) if w not in known}
         plain = [w for w in bare if self.plain_words and w.isascii() and w.isalpha() and w.islower()]

@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 from chemsift.llm import packing
 from chemsift.llm.queries import PIECE_MODEL, WORD_TOKENIZER, tokenizer_file
 from chemsift.llm.sentencepiece_codec import encode_pieces, piece_encoder
-from chemsift.llm.token_pieces import token_pieces
+from chemsift.llm.token_pieces import WordTokenizer, token_pieces
 
 # Made up for the test: blanks of all kinds, rare scripts, marks and strings that look like special tokens.
 ODD_TEXTS = [
@@ -105,3 +105,12 @@ def test_packing_nothing_and_bad_lengths(spark, tmp_path):
 
 def test_tokenizer_folder_can_be_given():
     assert tokenizer_file("x.model", "/some/folder") == os.path.join("/some/folder", "x.model")
+
+
+def test_cached_ids_equal_the_library_on_random_letters():
+    path, random = tokenizer_file(WORD_TOKENIZER), np.random.default_rng(3)
+    library, letters = Tokenizer.from_file(path), "abIİıßÉéΣσς́̇.,. ,  -1"
+    texts = ["TARİHİ. TARİHİ, x"] + ["".join(random.choice(list(letters), 40)) for _ in range(2000)]
+    wrong = [t for t, ids in zip(texts, WordTokenizer(path).cache.ids(texts))
+             if np.frombuffer(ids, "<u4").tolist() != library.encode(t, add_special_tokens=False).ids]
+    assert not wrong, wrong[:3]
