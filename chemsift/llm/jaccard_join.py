@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,8 +40,14 @@ OUTLINE_WORDS = 8
 MORE_LEADERS = 16
 #: Bits of a shingle's hash that choose the place where it is counted.
 COUNTED_BITS = 18
-#: Shingles counted at a time.
+COUNTED_TOGETHER = 1 << 8
+#: Shingles counted, or signatures packed, at a time.
 STRETCH = 1_000_000
+#: The lowest bits of a signature name its bucket; only its highest bytes travel.
+SENT_BYTES = 5
+MOST_BUCKETS = 1 << 24
+#: Shingles of all documents for each bucket; less than half as many signatures come from them.
+SHINGLES_PER_BUCKET = 1_000_000
 
 
 def _band(size: int) -> int:
@@ -56,7 +63,7 @@ def _partitions(shingles: np.ndarray, counts: np.ndarray, band: int) -> tuple[np
     if not band:  # each shingle is a partition of its own
         return mixed(shingles), counts, np.ones(len(shingles), bool)
     partition = mixed(shingles + np.uint64(band)) % np.uint64(SMALL * BAND ** band * 2)
-    order = np.argsort(partition, kind="stable")
+    order = np.argsort(partition)
     partition = partition[order]
     firsts = np.flatnonzero(np.r_[True, partition[1:] != partition[:-1]])
     contents = np.add.reduceat(mixed(shingles[order]), firsts)
@@ -83,7 +90,8 @@ def signatures(shingles: np.ndarray, percent: int, seen: np.ndarray) -> tuple[np
             # Another set as crowded as this one may differ in all its partitions, so both are also signed by single shingles.
             signed.append((mixed(shingles + np.uint64(band)), counts, np.ones(size, bool)))
         for values, rarity, odd in signed:
-            rarest = np.lexsort((values, rarity))[:needed]
+            # One number orders them: 20 bits of rarity, then 44 of the signature.
+            rarest = np.argsort(np.minimum(rarity, (1 << 20) - 1).astype(np.uint64) << np.uint64(44) | values >> np.uint64(20))[:needed]
             before = np.cumsum(odd[rarest]) - odd[rarest]
             kept.append(values[rarest])
             excess.append((100 + percent) * before - (100 - percent) * size)
@@ -102,8 +110,8 @@ def outline(shingles: np.ndarray) -> list[int]:
 def measure(df: DataFrame, text: str, doc_id: str) -> DataFrame:
     """(id, n_shingles, a, b, outline, place, seen): one row per document, and rows that count the shingles of all documents.
 
-    A document's row has the size of its set, its outline and 128 bits that stand for the content.  The other rows have a ``place`` and how many
-    shingles were ``seen`` there by one task.
+    A document's row has the size of its set, its outline and 128 bits that stand for the content.  The other rows hold how many shingles one
+    task has ``seen`` at ``COUNTED_TOGETHER`` places from ``place`` on.
     """
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,33 +130,122 @@ def measure(df: DataFrame, text: str, doc_id: str) -> DataFrame:
             made = np.array(rows, np.uint64).reshape(-1, 3).view(np.int64)
             none = pa.nulls(len(batch), pa.int64())
             yield pa.record_batch([batch["id"], *(pa.array(made[:, k]) for k in range(3)),
-                                   pa.array(outlines, pa.list_(pa.int64())), none, none], names=names)
+                                   pa.array(outlines, pa.list_(pa.int64())), none, pa.nulls(len(batch), pa.binary())], names=names)
         if waiting:
             seen += np.bincount(_places(np.concatenate(waiting)), minlength=len(seen))
-        places = np.flatnonzero(seen)
+        places = np.arange(0, len(seen), COUNTED_TOGETHER)
         none = pa.nulls(len(places), pa.int64())
-        yield pa.record_batch([none, none, none, none, pa.nulls(len(places), pa.list_(pa.int64())), pa.array(places), pa.array(seen[places])],
-                              names=names)
+        counts = pa.array([part.tobytes() for part in seen.reshape(len(places), -1)], pa.binary())
+        yield pa.record_batch([none, none, none, none, pa.nulls(len(places), pa.list_(pa.int64())), pa.array(places), counts], names=names)
 
-    names = ["id", "n_shingles", "a", "b", "outline", "place", "seen"]
+    names, kinds = ["id", "n_shingles", "a", "b", "outline", "place", "seen"], {"outline": "array<bigint>", "seen": "binary"}
     rows = df.select(F.col(doc_id).cast("bigint").alias("id"), F.col(text).alias("text"))
-    return rows.mapInArrow(measured, ", ".join(f"{name} {'array<bigint>' if name == 'outline' else 'bigint'}" for name in names))
+    return rows.mapInArrow(measured, ", ".join(f"{name} {kinds.get(name, 'bigint')}" for name in names))
 
 
-def _signed(df: DataFrame, seen: np.ndarray, percent: int) -> DataFrame:
-    """(signature, id, excess) of all signatures that each document keeps."""
+def _added_up(table: pa.Table) -> pa.Table:
+    counts = sum(np.frombuffer(part.as_py(), np.int64) for part in table["seen"])
+    return pa.table({"place": table["place"][:1], "seen": pa.array([counts.tobytes()], pa.binary())})
+
+
+def _narrow(values: np.ndarray) -> tuple[int, bytes]:
+    """The least value, and how far each is above it in as few bytes as all of them need."""
+    least = int(values.min())
+    above = values - least
+    return least, above.astype(np.min_scalar_type(int(above.max()))).tobytes()
+
+
+def _widened(least: int, above: bytes, n: int) -> np.ndarray:
+    return np.frombuffer(above, f"u{len(above) // n}").astype(np.int64) + least
+
+
+def _packed(signature: np.ndarray, ids: np.ndarray, excess: np.ndarray, bucket: int, settled: bool = False, stands: bool = False) -> dict:
+    sent = 8 if settled else SENT_BYTES
+    (least_id, ids), (least_excess, excess) = _narrow(ids), _narrow(excess)
+    return {"bucket": bucket, "settled": settled, "stands": stands, "n": len(signature),
+            "signatures": signature.view(np.uint8).reshape(-1, 8)[:, 8 - sent:].tobytes(),
+            "least_id": least_id, "ids": ids, "least_excess": least_excess, "excess": excess}
+
+
+PACKED = pa.schema({"bucket": pa.int32(), "settled": pa.bool_(), "stands": pa.bool_(), "n": pa.int32(), "signatures": pa.binary(),
+                    "least_id": pa.int64(), "ids": pa.binary(), "least_excess": pa.int64(), "excess": pa.binary()})
+PACKED_DDL = ("bucket int, settled boolean, stands boolean, n int, signatures binary, least_id bigint, ids binary, least_excess bigint, "
+              "excess binary")
+
+
+def _pack(signature: np.ndarray, ids: np.ndarray, excess: np.ndarray, buckets: int, spare: int) -> pa.RecordBatch:
+    """Signatures of some documents, packed by bucket.
+
+    Where several of these documents share a signature, all their rows are settled: they go to the bucket ``spare``, which only hands them
+    on.  One of them, that with the least excess, also stands for the others in the signature's own bucket.
+    """
+    order = np.lexsort((excess, signature))
+    signature, ids, excess = signature[order], ids[order], excess[order]
+    new = np.r_[True, signature[1:] != signature[:-1]]
+    several = ~new | np.r_[~new[1:], False]
+    rows = []
+    if several.any():
+        rows.append(_packed(signature[several], ids[several], excess[several], spare, settled=True))
+    for stands, part in ((False, ~several), (True, several & new)):
+        bucket = (signature[part] & np.uint64(MOST_BUCKETS - 1)).astype(np.int64)
+        order = np.lexsort((ids[part], bucket))
+        columns = [column[part][order] for column in (signature, ids, excess)]
+        starts = np.flatnonzero(np.diff(bucket[order], prepend=-1))
+        for start, end in zip(starts.tolist(), [*starts[1:].tolist(), len(order)]):
+            rows.append(_packed(*(column[start:end] for column in columns), int(bucket[order[start]]), stands=stands))
+    return pa.RecordBatch.from_pylist(rows, PACKED)
+
+
+def _unpack(table: pa.Table) -> pa.Table:
+    """(signature, id, excess) of the settled rows, and of the others that share a signature with another row of the bucket."""
+    parts = []
+    for row in table.to_pylist():
+        n, signature = row["n"], np.zeros((row["n"], 8), np.uint8)
+        sent = np.frombuffer(row["signatures"], np.uint8).reshape(n, -1)
+        signature[:, 8 - sent.shape[1]:] = sent
+        parts.append((signature.view(np.uint64)[:, 0] | np.uint64(0 if row["settled"] else row["bucket"]),
+                      _widened(row["least_id"], row["ids"], n), _widened(row["least_excess"], row["excess"], n),
+                      np.full(n, row["stands"]), np.full(n, row["settled"])))
+    signature, ids, excess, stands, settled = map(np.concatenate, zip(*parts))
+    order = np.lexsort((excess, signature))
+    signature, ids, excess, stands, settled = (column[order] for column in (signature, ids, excess, stands, settled))
+    new = np.r_[True, signature[1:] != signature[:-1]]
+    least = excess[np.flatnonzero(new)][np.cumsum(new) - 1]
+    shared = ~new | np.r_[~new[1:], False]
+    kept = settled | (shared & ~stands & (excess + least <= 0))
+    return pa.table({"signature": signature[kept].view(np.int64), "id": ids[kept], "excess": excess[kept]})
+
+
+def _shared(df: DataFrame, seen: np.ndarray, percent: int) -> DataFrame:
+    """(signature, id, excess) of the signatures that several documents keep.
+
+    Most signatures have no partner, so they travel in a few bytes each, packed by buckets that grow in number with the table.
+    A signature sends one row for each stretch of documents at most to its bucket, however many have it.
+    """
     shared = df.sparkSession.sparkContext.broadcast(seen)
+    buckets = min(MOST_BUCKETS, 1 + int(seen.sum()) // SHINGLES_PER_BUCKET)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, size, spare = [], 0, TaskContext.get().partitionId()
+
+        def packed() -> pa.RecordBatch:
+            signature, ids, excess = map(np.concatenate, zip(*waiting))
+            low = np.uint64(MOST_BUCKETS - 1)
+            return _pack(signature & ~low | (signature & low) % np.uint64(buckets), ids, excess, buckets, spare % buckets)
+
         for batch in batches:
-            for at in range(0, len(batch), 200):
-                part = batch.slice(at, 200)
-                signed = [signatures(shingle_set(t.as_py()), percent, shared.value) for t in part["text"]]
-                each = [len(values) for values, _ in signed]
-                yield pa.record_batch({"signature": np.concatenate([values for values, _ in signed]).view(np.int64),
-                                       "id": np.repeat(part["id"].to_numpy(), each), "excess": np.concatenate([e for _, e in signed])})
+            for number, text in zip(batch["id"].to_pylist(), batch["text"]):
+                values, excess = signatures(shingle_set(text.as_py()), percent, shared.value)
+                if len(values):
+                    waiting.append((values, np.full(len(values), number), excess))
+                    size += len(values)
+                if size > STRETCH:
+                    yield packed()
+                    waiting, size, spare = [], 0, spare + 1
+        if waiting:
+            yield packed()
 
-    return df.mapInArrow(sign, "signature bigint, id bigint, excess bigint")
+    return df.mapInArrow(sign, PACKED_DDL).groupBy("bucket", "settled").applyInArrow(_unpack, "signature bigint, id bigint, excess bigint")
 
 
 def _with_partners(signed: DataFrame) -> DataFrame:
@@ -157,6 +254,20 @@ def _with_partners(signed: DataFrame) -> DataFrame:
     return signed.join(least.drop("n"), "signature").where("excess + least <= 0").drop("least")
 
 
+def _sets(sizes: DataFrame) -> DataFrame:
+    """(id, size, outline) of every id with one row; one that several rows have stands for several sets, so nothing is ruled out for it."""
+    return (sizes.groupBy("id").agg(F.min("n_shingles").alias("size"), F.min("outline").alias("outline"), F.count(F.lit(1)).alias("n"))
+            .where("n = 1").drop("n"))
+
+
+def _may_be_similar(a: str, b: str, percent: int) -> Column:
+    """Whether the ``size`` and ``outline`` in ``a`` and ``b`` allow similar sets; true where one has none."""
+    sizes = [F.col(f"{side}.size") for side in (a, b)]
+    differing = sum(F.bit_count(F.col(f"{a}.outline")[k].bitwiseXOR(F.col(f"{b}.outline")[k])) for k in range(OUTLINE_WORDS))
+    return F.coalesce(((100 + percent) * differing <= (100 - percent) * (sizes[0] + sizes[1]))
+                      & (100 * F.least(*sizes) >= percent * F.greatest(*sizes)), F.lit(True))
+
+
 def _open_pairs(shared: DataFrame, sizes: DataFrame, found: DataFrame, level: Column, number: int, percent: int) -> DataFrame:
     """Pairs (a, b) from different components that share a signature, where ``a`` leads in round ``number`` and ``b`` not before.
 
@@ -164,15 +275,11 @@ def _open_pairs(shared: DataFrame, sizes: DataFrame, found: DataFrame, level: Co
     """
     placed = shared.join(found, "id", "left").withColumn("component", F.coalesce("component", "id")).withColumn("level", level)
     spread = placed.groupBy("signature").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
-    # An id that several rows have stands for several sets, so nothing is ruled out for it.
-    sets = (sizes.groupBy("id").agg(F.min("n_shingles").alias("size"), F.min("outline").alias("outline"), F.count(F.lit(1)).alias("n"))
-            .where("n = 1").drop("n"))
-    rows = placed.where(F.col("level") >= number).join(spread.select("signature"), "signature").join(sets, "id", "left")
+    rows = placed.where(F.col("level") >= number).join(spread.select("signature"), "signature").join(_sets(sizes), "id", "left")
     a, b = rows.where(F.col("level") == number).alias("a"), rows.alias("b")
-    differing = sum(F.bit_count(F.col("a.outline")[k].bitwiseXOR(F.col("b.outline")[k])) for k in range(OUTLINE_WORDS))
     return (a.join(b, (F.col("a.signature") == F.col("b.signature")) & (F.col("a.component") != F.col("b.component"))
                    & (F.col("a.excess") + F.col("b.excess") <= 0) & ((F.col("b.level") > number) | (F.col("a.id") < F.col("b.id")))
-                   & F.coalesce((100 + percent) * differing <= (100 - percent) * (F.col("a.size") + F.col("b.size")), F.lit(True)))
+                   & _may_be_similar("a", "b", percent))
             .select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct())
 
 
@@ -217,9 +324,10 @@ def similar_documents(df: DataFrame, folder: str, text: str = "text", doc_id: st
     rows = df.select(F.col(doc_id).cast("bigint").alias("id"), F.col(text).alias("text")).where("id is not null")
     measured = kept("measured", measure(df, text, doc_id))
     sizes = measured.where("place is null").select("id", "n_shingles", "a", "b", "outline")
-    counted = measured.where("place is not null").groupBy("place").agg(F.sum("seen").alias("seen")).toPandas()
+    counted = measured.where("place is not null").select("place", "seen").groupBy("place").applyInArrow(_added_up, "place bigint, seen binary")
     seen = np.zeros(1 << COUNTED_BITS, np.int64)
-    seen[counted["place"]] = counted["seen"]
+    for place, counts in counted.collect():  # as many rows for any number of documents
+        seen[place:place + COUNTED_TOGETHER] = np.frombuffer(counts, np.int64)
 
     # Of equal sets one is signed for all, unless its id has other rows too.
     named = sizes.where("id is not null")
@@ -227,14 +335,17 @@ def similar_documents(df: DataFrame, folder: str, text: str = "text", doc_id: st
     copies = kept("copies", named.join(first, ["a", "b"]).select("id", "first").where("id <> first"))
     repeated = named.groupBy("id").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     unlike = rows.join(copies.join(repeated, "id", "left_anti"), "id", "left_anti")
-    shared = kept("shared", _with_partners(kept("signed", _signed(unlike, seen, percent))))
-    remove_own(spark, f"{folder}/signed")  # the largest table here, and nothing reads it again
+    shared = kept("shared", _with_partners(kept("signed", _shared(unlike, seen, percent))))
+    remove_own(spark, f"{folder}/signed")  # nothing reads it again
 
     same = copies.select(F.col("first").alias("a"), F.col("id").alias("b"))
     leaders = shared.where("excess <= 0").groupBy("signature").agg(F.min("id").alias("leader"))
     pairs = (shared.join(leaders, "signature").select(F.least("leader", "id").alias("a"), F.greatest("leader", "id").alias("b"))
              .where("a <> b").distinct())
-    pairs = kept("pairs", pairs.join(same, ["a", "b"], "left_anti"))
+    sets = _sets(sizes)
+    pairs = (pairs.join(same, ["a", "b"], "left_anti").join(sets.select(F.col("id").alias("a"), F.struct("size", "outline").alias("first")), "a", "left")
+             .join(sets.select(F.col("id").alias("b"), F.struct("size", "outline").alias("second")), "b", "left"))
+    pairs = kept("pairs", pairs.where(_may_be_similar("first", "second", percent)).select("a", "b"))
     links = kept("links", _compare(rows, pairs, percent).union(same))
     found = kept("found", connected_components(links, f"{folder}/components"))
 

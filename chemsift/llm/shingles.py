@@ -3,20 +3,11 @@
 from __future__ import annotations
 
 import numpy as np
-import xxhash
 
-MOST_WORDS = 1_000_000
-
-
-class _WordHashes(dict):
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= MOST_WORDS:
-            self.clear()
-        self[word] = value = xxhash.xxh3_64_intdigest(word)
-        return value
-
-
-_hashes = _WordHashes()
+#: Bytes of text hashed at a time, unless a single word is longer.
+STRETCH = 1 << 18
+#: An odd number, so that its powers have inverses among 64-bit integers.
+BASE = 0x9E3779B97F4A7C15
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -26,22 +17,51 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+def _powers(base: int, n: int) -> np.ndarray:
+    return np.cumprod(np.r_[np.uint64(1), np.full(n - 1, base, np.uint64)])
+
+
+_LETTERS = mixed(np.frombuffer(bytes(range(256)).lower(), np.uint8) + np.uint64(1))
+_BLANK = np.isin(np.arange(256), list(b" \t\n\x0b\x0c\r"))
+_INVERSE = pow(BASE, -1, 1 << 64)
+_UP, _DOWN = _powers(BASE, STRETCH), _powers(_INVERSE, STRETCH)
+
+
+def word_hashes(text: str) -> np.ndarray:
+    """A 64-bit hash of each word of ``text``, A-Z lower-cased: a polynomial of its bytes, cut out of a running sum."""
+    raw = np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)
+    edges = np.flatnonzero(np.diff(_BLANK[raw], prepend=True, append=True))
+    starts, ends = edges[::2], edges[1::2]
+    out, first = np.zeros(len(starts), np.uint64), 0
+    while first < len(starts):
+        at = starts[first]
+        last = max(first + 1, int(np.searchsorted(ends, at + STRETCH, "right")))
+        n = int(ends[last - 1] - at)
+        up, down = (_UP, _DOWN) if n <= STRETCH else (_powers(BASE, n), _powers(_INVERSE, n))
+        sums = np.zeros(n + 1, np.uint64)
+        np.cumsum(_LETTERS[raw[at:at + n]] * up[:n], out=sums[1:])
+        begin = starts[first:last] - at
+        out[first:last] = (sums[ends[first:last] - at] - sums[begin]) * down[begin]
+        first = last
+    return mixed(out)
+
+
 def shingle_set(text: str | None, width: int = 5) -> np.ndarray:
-    """The distinct shingles of ``width`` words of the whole text, A-Z lower-cased.
+    """The distinct shingles of ``width`` words of the whole text, A-Z lower-cased, in ascending order.
 
     Words are what stands between characters of ``[\\x20\\x09-\\x0D]``.  Fewer than ``width`` words make one
     shingle; no words, an empty set.
     """
-    # On bytes, lower() and split() know ASCII alone.
-    words = (text or "").encode("utf-8", "surrogatepass").lower().split()
-    if not words:
-        return np.zeros(0, np.uint64)
-    codes = np.fromiter(map(_hashes.__getitem__, words), np.uint64, len(words))
-    n = max(1, len(codes) - width + 1)
-    out = np.full(n, min(len(codes), width), np.uint64)
-    for place in range(min(width, len(codes))):
-        out = mixed(out + codes[place:place + n])
-    return np.unique(out)
+    codes = word_hashes(text or "")
+    if not len(codes):
+        return codes
+    taken = min(len(codes), width)
+    n = len(codes) - taken + 1
+    out = np.full(n, taken, np.uint64)
+    for place in range(taken):
+        out = out * np.uint64(BASE) + codes[place:place + n]
+    out = np.sort(mixed(out))
+    return out[np.r_[True, out[1:] != out[:-1]]]
 
 
 def is_similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
