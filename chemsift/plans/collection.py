@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chemsift.operators import analytics as A
+from chemsift.operators import audit
 from chemsift.operators import ingest as I
 from chemsift.operators import jobs as J
 from chemsift.operators.ordering import dense_index
@@ -236,3 +237,19 @@ def load_result_files_insert_only(spark: SparkSession, data_dir: str) -> DataFra
                     F.when(F.col("_ins"), F.lit("inserted")).otherwise(F.lit("refused")).alias("outcome"),
                     F.coalesce(F.col("_n"), F.lit(0)).cast("long").alias("properties_added"))
             .orderBy("path"))
+
+
+def recover_failed_polls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Jobs that a collection run gave up because a poll failed; the store and queue are written as if no poll had failed."""
+    t = Tables(spark, data_dir)
+    out = run_dir(spark, "recover_failed_polls")
+    parsed = I.parse_responses(t.responses)
+    apply_collection(Store(spark, f"{out}/store", base=data_dir), parsed.where("kind <> 'failure'"), 1, out)
+    return audit.recover_failed_polls(t.pending_queue, parsed)
+
+
+def audit_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Finished results in the archived files that the store lacks or holds differently."""
+    t = Tables(spark, data_dir)
+    docs = materialize(I.file_documents(t.result_files), f"{run_dir(spark, 'audit_store')}/documents")
+    return audit.audit_store(docs, t.calculations, t.calc_properties)
