@@ -21,7 +21,7 @@ from chemsift.llm.columns import unused, url_host
 #: Elements whose content is no text.
 RAW = ("script", "style", "noscript", "template", "svg", "iframe", "textarea", "title")
 #: Elements that hold no main text.
-BOILERPLATE = frozenset(("nav", "header", "footer", "aside", "form", "button", "select", "menu", "dialog", "head"))
+BOILERPLATE = frozenset(("nav", "header", "footer", "aside", "button", "select", "menu", "dialog", "head"))
 #: Elements that can hold a page's article.
 CONTAINERS = frozenset(("body", "main", "article", "section", "div", "td"))
 #: Elements that stand inside a line of text.
@@ -45,6 +45,7 @@ ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td"
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(" + "|".join(RAW) + r")\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
     re.S | re.I)
+OPENING = re.compile(r"<(?!!--)")
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 CLASS = re.compile(r"""\bclass\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 WORDS = re.compile(r"[^a-z0-9]+")
@@ -73,7 +74,9 @@ def _value(found: re.Match) -> str:
 
 
 def _is_marked(tag: str, attributes: str) -> bool:
-    """Whether a word in the names of an element says that it is boilerplate."""
+    """Whether a word in the names of an element says that it is boilerplate.  A form is, whatever its names."""
+    if tag == "form":
+        return True
     if tag in ("body", "html", "main", "article") or not attributes:
         return False
     return any(word in MARKERS for found in NAMES.finditer(attributes) for word in WORDS.split(_value(found)))
@@ -93,9 +96,12 @@ def _step(tag: str, attributes: str) -> str:
 def blocks(html: str) -> list[Block]:
     """The blocks of text outside boilerplate, in page order; references are decoded and white space is one space.
 
-    Names such as ``has-sidebar`` also stand on the wrapper of a whole page, so an element that only its names mark as boilerplate
-    stays if it holds most of the page's unlinked text.
+    Names such as ``has-sidebar`` also stand on the wrapper of a whole page, and some pages stand in a form, so a form or an element that only
+    its names mark as boilerplate stays if it holds most of the page's unlinked text.
     """
+    # Behind the last ">" no tag ends, so a "<" there is text.  Searching for its end each time would take quadratic time.
+    end = html.rfind(">") + 1
+    html = html[:end] + OPENING.sub("&lt;", html[end:])
     # Tag, whether inside boilerplate, the marked elements around, and the containers around.
     stack: list[tuple[str, bool, tuple[int, ...], tuple[str, ...]]] = []
     paths: tuple[str, ...] = ()
@@ -154,7 +160,9 @@ def blocks(html: str) -> list[Block]:
         elif tag not in VOID and not token[4].endswith("/"):
             if tag in ENDS and stack and stack[-1][0] in ENDS[tag]:
                 leave(len(stack) - 1)
-            if tag == "p":
+            if stack and stack[-1][0] == "p":  # any block ends a paragraph
+                leave(len(stack) - 1)
+            if tag == "p" and not _is_marked(tag, token[4]):
                 continue
             skipping = skipping or tag in BOILERPLATE
             if not skipping and _is_marked(tag, token[4]):

@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 STRETCH = 1 << 16
 #: Contexts hold at most this many bytes.
 ORDER = 3
+#: Code lengths that the table has room for, for each language at least.
+LEAST_CELLS = 60_000
 
 
 @dataclass
@@ -50,7 +52,7 @@ class ContextTrees:
 def build_trees(counts: pd.DataFrame, most_cells: int = 8_000_000) -> ContextTrees:
     """Trees from ``counts`` (lang, gram, n), where ``gram`` is four bytes, the oldest in the highest place.
 
-    Contexts are taken by frequency until the table has ``most_cells`` code lengths.
+    Contexts are taken by frequency until the table has ``most_cells`` code lengths, or ``LEAST_CELLS`` for each language if these are more.
     """
     languages = sorted(counts["lang"].unique())
     grams = counts["gram"].to_numpy(np.int64)
@@ -66,7 +68,7 @@ def build_trees(counts: pd.DataFrame, most_cells: int = 8_000_000) -> ContextTre
     starts = np.cumsum([0, 1, width, width ** 2])  # so that every context has a number of its own
     every = (pd.concat([table.assign(context=key + start) for key, start in zip(keys, starts)])
              .groupby(["context", "symbol", "language"], as_index=False)["n"].sum())
-    most = max(1, most_cells // (width * max(1, n)))
+    most = max(1, max(most_cells, LEAST_CELLS * n) // (width * max(1, n)))
     sizes = every.groupby("context")["n"].sum()
     chosen = np.sort(np.unique(np.append(sizes.nlargest(most).index.to_numpy(), 0)))
 
@@ -106,14 +108,14 @@ def count_grams(df: DataFrame, text: str, lang: str) -> DataFrame:
 
 
 def fit_languages(df: DataFrame, text: str = "text", lang: str = "lang", doc_id: str = "doc_id",
-                  documents_per_language: int = 2000, most_languages: int = 200) -> ContextTrees:
+                  documents_per_language: int = 2000) -> ContextTrees:
     """Learns the trees from rows that have text, language and id.
 
     Of a language with more than ``documents_per_language`` documents, about that many are taken by a hash of their ids.
-    Languages beyond the ``most_languages`` most frequent are not learned.  Without any such row, no language is learned.
+    Every language is learned.  Without any such row, none is.
     """
     labelled = df.where(F.col(text).isNotNull() & F.col(lang).isNotNull() & F.col(doc_id).isNotNull())
-    sizes = labelled.groupBy(F.col(lang).alias("lang")).count().orderBy(F.desc("count"), "lang").limit(most_languages).collect()
+    sizes = labelled.groupBy(F.col(lang).alias("lang")).count().collect()
     if not sizes:
         return ContextTrees([], np.zeros(256, np.uint8), np.zeros(1, np.int32), np.zeros((1, 1, 0), np.float32))
     shares = F.create_map(*[F.lit(x) for row in sizes for x in (row["lang"], min(1.0, documents_per_language / row["count"]))])

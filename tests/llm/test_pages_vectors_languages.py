@@ -1,5 +1,7 @@
 """URL verdicts, page texts, vector search and language identification on small tables."""
 import math
+import random
+import time
 
 import numpy as np
 import pytest
@@ -132,3 +134,31 @@ def test_language_of_odd_texts(spark):
     odd = spark.createDataFrame([(None,), ("",), ("12 !?",), ("the",), ("und die",), ("漢字",), ("the cat " * 50_000,)], "text string")
     assert [r.lang_pred for r in identify_language(odd, trees).collect()][:5] == ["und", "und", "und", "en", "de"]
     assert {r.lang_pred for r in identify_language(odd, fit_languages(rows.limit(0))).collect()} == {"und"}
+
+
+# Pages made up for the test.
+def test_a_form_around_the_page_stays_and_others_go():
+    page = blocks('<body><form id="whole"><div><p>' + "the story " * 9 + "</p></div><form><p>your mail</p></form></form></body>")
+    assert [b.text for b in page][0] == ("the story " * 9).strip()
+    assert [b.text for b in blocks("<body><p>" + "the story " * 9 + "</p><form><p>your mail</p></form></body>")] == [("the story " * 9).strip()]
+
+
+def test_a_paragraph_marked_as_an_advert_goes_alone():
+    page = "<article><p>" + "one " * 9 + '<p class="ad">buy<p>two</p><p class="ad">buy</p>three<div class="ad"><p>buy</p></div></article>'
+    assert main_text(blocks(page), None) == ("one " * 9).strip() + "\ntwo\nthree"
+
+
+def test_unclosed_tags_are_text_and_take_linear_time():
+    start = time.monotonic()
+    page = blocks("<p>a</p>" + "a <b " * 200_000 + "<!-- hidden")
+    assert [b.text for b in page] == ["a", ("a <b " * 200_000).strip()]
+    assert time.monotonic() - start < 20
+
+
+def test_three_hundred_languages_are_all_learned(spark):
+    rng = random.Random(3)
+    words = {f"l{k:03}": ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(6)] for k in range(300)}
+    texts = [(n, lang, " ".join(rng.choices(own, k=60))) for n, (lang, own) in enumerate(sorted(words.items()) * 4)]
+    df = spark.createDataFrame(texts, "doc_id long, lang string, text string")
+    found = identify_language(df.where("doc_id >= 900"), fit_languages(df.where("doc_id < 900"))).select("lang", "lang_pred").collect()
+    assert sum(r.lang == r.lang_pred for r in found) >= 290
