@@ -40,8 +40,8 @@ def _queued_jobs(queue: DataFrame) -> DataFrame:
 
 def reconcile_pending(queue: DataFrame, parsed: DataFrame) -> DataFrame:
     """Each queue row with finished, finish_seq and status (finishing or latest response)."""
-    polls = job_polls(parsed.join(_queued_jobs(queue), "job_id", "left_semi"))
-    j = queue.join(polls, "job_id", "left")
+    # Polls are added up first, so that a job polled very often meets the queue as one row.
+    j = queue.join(job_polls(parsed), "job_id", "left")
     finished = F.col("finish_seq").isNotNull()
     return j.select("pos", "job_id", finished.alias("finished"), "finish_seq",
                     F.when(finished, F.col("finish_status")).otherwise(F.col("last_status")).alias("status")
@@ -93,7 +93,7 @@ def poll_until_drained(queue: DataFrame, parsed: DataFrame) -> DataFrame:
     largest of those positions and of the response counts of unfinished jobs.
     """
     attempts = poll_attempts(queue, parsed)
-    polls = job_polls(parsed.join(_queued_jobs(queue), "job_id", "left_semi"))
+    polls = job_polls(parsed)
     per = attempts.join(polls.select("job_id", "finish_status", "last_status"), "job_id", "left")
     per = per.select("job_id",
                      F.when(F.col("finished"), F.col("polls")).cast("int").alias("finished_round"),
