@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chemsift.llm.components import connected_components
-from chemsift.llm.shingles import is_similar, mixed, shingle_set
+from chemsift.llm.shingles import is_similar, mixed, parity, shingle_set
 from chemsift.sources.fs import remove_own
 
 #: Sets under this size have a partition for every shingle.
@@ -34,8 +34,10 @@ SMALL = 64
 BAND = 4
 #: Documents compared with a leading document in one task.
 COMPARED_TOGETHER = 200
-#: 64-bit words of a set's outline.
+#: 64-bit words of a set's outline, and of the finer one that follows it for sets of some size.
 OUTLINE_WORDS = 8
+FINE_WORDS = 32
+FINE_FROM = 400
 #: How many times more documents of a signature lead in each round.
 MORE_LEADERS = 16
 #: Bits of a shingle's hash that choose the place where it is counted.
@@ -99,12 +101,12 @@ def signatures(shingles: np.ndarray, percent: int, seen: np.ndarray) -> tuple[np
 
 
 def outline(shingles: np.ndarray) -> list[int]:
-    """A bit for each part of the hash range: whether an odd number of shingles fall there.
+    """A bit for each part of the hash range: whether an odd number of shingles fall there.  Large sets have finer parts as well.
 
     Two outlines differ in no more bits than their sets differ in shingles.
     """
-    bits = np.bincount((mixed(shingles) >> np.uint64(32)).astype(np.int64) % (64 * OUTLINE_WORDS), minlength=64 * OUTLINE_WORDS) % 2
-    return np.packbits(bits.astype(np.uint8)).view(np.int64).tolist()
+    coarse = parity(shingles, OUTLINE_WORDS).view(np.int64).tolist()
+    return coarse if len(shingles) < FINE_FROM else coarse + parity(shingles, FINE_WORDS).view(np.int64).tolist()
 
 
 def measure(df: DataFrame, text: str, doc_id: str) -> DataFrame:
@@ -254,28 +256,42 @@ def _with_partners(signed: DataFrame) -> DataFrame:
     return signed.join(least.drop("n"), "signature").where("excess + least <= 0").drop("least")
 
 
-def _sets(sizes: DataFrame) -> DataFrame:
-    """(id, size, outline) of every id with one row; one that several rows have stands for several sets, so nothing is ruled out for it."""
-    return (sizes.groupBy("id").agg(F.min("n_shingles").alias("size"), F.min("outline").alias("outline"), F.count(F.lit(1)).alias("n"))
-            .where("n = 1").drop("n"))
+def _sets(sizes: DataFrame, ids: DataFrame, repeated: DataFrame) -> DataFrame:
+    """(id, size, outline) of those of ``ids`` that one row has; a repeated one stands for several sets, so nothing is ruled out for it."""
+    return (sizes.join(ids, "id", "left_semi").join(repeated, "id", "left_anti")
+            .select("id", F.col("n_shingles").alias("size"), "outline"))
 
 
-def _may_be_similar(a: str, b: str, percent: int) -> Column:
-    """Whether the ``size`` and ``outline`` in ``a`` and ``b`` allow similar sets; true where one has none."""
+def _may_be_similar(a: str, b: str, percent: int, first: int = 0, words: int = OUTLINE_WORDS) -> Column:
+    """Whether the ``size`` and some words of the ``outline`` in ``a`` and ``b`` allow similar sets; true where one has none."""
     sizes = [F.col(f"{side}.size") for side in (a, b)]
-    differing = sum(F.bit_count(F.col(f"{a}.outline")[k].bitwiseXOR(F.col(f"{b}.outline")[k])) for k in range(OUTLINE_WORDS))
+    differing = sum(F.bit_count(F.get(f"{a}.outline", F.lit(k)).bitwiseXOR(F.get(f"{b}.outline", F.lit(k)))) for k in range(first, first + words))
     return F.coalesce(((100 + percent) * differing <= (100 - percent) * (sizes[0] + sizes[1]))
                       & (100 * F.least(*sizes) >= percent * F.greatest(*sizes)), F.lit(True))
 
 
-def _open_pairs(shared: DataFrame, sizes: DataFrame, found: DataFrame, level: Column, number: int, percent: int) -> DataFrame:
+def _worth_reading(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` (a, b) that whole outlines don't rule out."""
+    both = (pairs.join(sets.select(F.col("id").alias("a"), F.struct("size", "outline").alias("first")), "a", "left")
+            .join(sets.select(F.col("id").alias("b"), F.struct("size", "outline").alias("second")), "b", "left"))
+    return both.where(_may_be_similar("first", "second", percent)
+                      & _may_be_similar("first", "second", percent, OUTLINE_WORDS, FINE_WORDS)).select("a", "b")
+
+
+def _apart(shared: DataFrame, found: DataFrame) -> DataFrame:
+    """The rows of ``shared`` whose signature stands in several components, with the component of each."""
+    placed = shared.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    spread = placed.groupBy("signature").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
+    return placed.join(spread.select("signature"), "signature")
+
+
+def _open_pairs(shared: DataFrame, sets: DataFrame, found: DataFrame, level: Column, number: int, percent: int) -> DataFrame:
     """Pairs (a, b) from different components that share a signature, where ``a`` leads in round ``number`` and ``b`` not before.
 
     Pairs whose outlines show that they can't be similar are left out.
     """
-    placed = shared.join(found, "id", "left").withColumn("component", F.coalesce("component", "id")).withColumn("level", level)
-    spread = placed.groupBy("signature").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
-    rows = placed.where(F.col("level") >= number).join(spread.select("signature"), "signature").join(_sets(sizes), "id", "left")
+    rows = _apart(shared, found).withColumn("level", level).where(F.col("level") >= number).join(
+        sets.withColumn("outline", F.slice("outline", 1, OUTLINE_WORDS)), "id", "left")
     a, b = rows.where(F.col("level") == number).alias("a"), rows.alias("b")
     return (a.join(b, (F.col("a.signature") == F.col("b.signature")) & (F.col("a.component") != F.col("b.component"))
                    & (F.col("a.excess") + F.col("b.excess") <= 0) & ((F.col("b.level") > number) | (F.col("a.id") < F.col("b.id")))
@@ -333,7 +349,7 @@ def similar_documents(df: DataFrame, folder: str, text: str = "text", doc_id: st
     named = sizes.where("id is not null")
     first = named.where("n_shingles > 0").groupBy("a", "b").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     copies = kept("copies", named.join(first, ["a", "b"]).select("id", "first").where("id <> first"))
-    repeated = named.groupBy("id").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    repeated = kept("repeated", named.groupBy("id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("id"))
     unlike = rows.join(copies.join(repeated, "id", "left_anti"), "id", "left_anti")
     shared = kept("shared", _with_partners(kept("signed", _shared(unlike, seen, percent))))
     remove_own(spark, f"{folder}/signed")  # nothing reads it again
@@ -342,22 +358,24 @@ def similar_documents(df: DataFrame, folder: str, text: str = "text", doc_id: st
     leaders = shared.where("excess <= 0").groupBy("signature").agg(F.min("id").alias("leader"))
     pairs = (shared.join(leaders, "signature").select(F.least("leader", "id").alias("a"), F.greatest("leader", "id").alias("b"))
              .where("a <> b").distinct())
-    sets = _sets(sizes)
-    pairs = (pairs.join(same, ["a", "b"], "left_anti").join(sets.select(F.col("id").alias("a"), F.struct("size", "outline").alias("first")), "a", "left")
-             .join(sets.select(F.col("id").alias("b"), F.struct("size", "outline").alias("second")), "b", "left"))
-    pairs = kept("pairs", pairs.where(_may_be_similar("first", "second", percent)).select("a", "b"))
+    pairs = kept("met", pairs.join(same, ["a", "b"], "left_anti"))
+    sets = kept("sets", _sets(sizes, pairs.select(F.col("a").alias("id")).union(pairs.select("b")), repeated))
+    pairs = kept("pairs", _worth_reading(pairs, sets, percent))
     links = kept("links", _compare(rows, pairs, percent).union(same))
     found = kept("found", connected_components(links, f"{folder}/components"))
 
-    # In each round more documents lead, and those that a link has connected by then are not compared any more.
+    # In each round more documents lead, and those that a link has connected by then are not compared any more.  Components only grow, so
+    # a signature that stands in one of them is settled for good.
+    shared = kept("apart", _apart(shared, found).drop("component"))
+    sets = kept("sets-apart", _sets(sizes, shared.select("id"), repeated))
     largest = shared.groupBy("signature").count().agg(F.max("count")).head()[0] or 1
     last = math.ceil(math.log(largest, MORE_LEADERS))
     chance = (F.pmod(F.xxhash64("id"), F.lit(1 << 30)) + 1) / (1 << 30)
     level = F.greatest(F.lit(0), last + F.ceil(F.log(float(MORE_LEADERS), chance)))
     for number in range(last + 1):
-        across = _open_pairs(shared, sizes, found, level, number, percent)
+        across = _open_pairs(shared, sets, found, level, number, percent)
         either = pairs.union(pairs.select("b", "a"))
-        rest = kept(f"pairs-{number}", across.join(either, ["a", "b"], "left_anti"))
+        rest = kept(f"pairs-{number}", _worth_reading(across.join(either, ["a", "b"], "left_anti"), sets, percent))
         more = kept(f"links-{number}", _compare(rows, rest, percent))
         if more.head(1):
             stars = found.select(F.col("component").alias("a"), F.col("id").alias("b"))
