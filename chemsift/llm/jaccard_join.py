@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chemsift.llm.components import connected_components
-from chemsift.llm.shingles import is_similar, mixed, parity, shingle_set
+from chemsift.llm.shingles import is_similar, mixed, shingle_set
 from chemsift.sources.fs import remove_own
 
 #: Sets under this size have a partition for every shingle.
@@ -34,10 +34,11 @@ SMALL = 64
 BAND = 4
 #: Documents compared with a leading document in one task.
 COMPARED_TOGETHER = 200
-#: 64-bit words of a set's outline, and of the finer one that follows it for sets of some size.
+#: 64-bit words of a set's coarsest outline.  Sets from ``FINE_FROM`` shingles on also have one ``FINER`` times as fine, sets ``FINER`` times
+#: as large yet another, and so on.
 OUTLINE_WORDS = 8
-FINE_WORDS = 32
-FINE_FROM = 400
+FINER = 4
+FINE_FROM = 300
 #: How many times more documents of a signature lead in each round.
 MORE_LEADERS = 16
 #: Bits of a shingle's hash that choose the place where it is counted.
@@ -101,12 +102,19 @@ def signatures(shingles: np.ndarray, percent: int, seen: np.ndarray) -> tuple[np
 
 
 def outline(shingles: np.ndarray) -> list[int]:
-    """A bit for each part of the hash range: whether an odd number of shingles fall there.  Large sets have finer parts as well.
+    """A bit for each part of the hash range: whether an odd number of shingles fall there.  Large sets have finer outlines behind that.
 
-    Two outlines differ in no more bits than their sets differ in shingles.
+    Two outlines of a kind differ in no more bits than their sets differ in shingles.
     """
-    coarse = parity(shingles, OUTLINE_WORDS).view(np.int64).tolist()
-    return coarse if len(shingles) < FINE_FROM else coarse + parity(shingles, FINE_WORDS).view(np.int64).tolist()
+    size, needed = 64 * OUTLINE_WORDS, FINE_FROM
+    while len(shingles) >= needed:
+        size, needed = size * FINER, needed * FINER
+    bits = np.bincount((mixed(shingles) >> np.uint64(32)).astype(np.int64) % size, minlength=size) % 2
+    kinds = [bits]
+    while len(bits) > 64 * OUTLINE_WORDS:
+        bits = bits.reshape(FINER, -1).sum(axis=0) % 2
+        kinds.insert(0, bits)
+    return np.packbits(np.concatenate(kinds).astype(np.uint8)).view(np.int64).tolist()
 
 
 def measure(df: DataFrame, text: str, doc_id: str) -> DataFrame:
@@ -262,20 +270,34 @@ def _sets(sizes: DataFrame, ids: DataFrame, repeated: DataFrame) -> DataFrame:
             .select("id", F.col("n_shingles").alias("size"), "outline"))
 
 
-def _may_be_similar(a: str, b: str, percent: int, first: int = 0, words: int = OUTLINE_WORDS) -> Column:
-    """Whether the ``size`` and some words of the ``outline`` in ``a`` and ``b`` allow similar sets; true where one has none."""
+def _allows(a: str, b: str, differing: Column, percent: int) -> Column:
+    """Whether the sets ``a`` and ``b`` can be similar if they differ in so many shingles at least; true where a size is unknown."""
     sizes = [F.col(f"{side}.size") for side in (a, b)]
-    differing = sum(F.bit_count(F.get(f"{a}.outline", F.lit(k)).bitwiseXOR(F.get(f"{b}.outline", F.lit(k)))) for k in range(first, first + words))
     return F.coalesce(((100 + percent) * differing <= (100 - percent) * (sizes[0] + sizes[1]))
                       & (100 * F.least(*sizes) >= percent * F.greatest(*sizes)), F.lit(True))
 
 
-def _worth_reading(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The ``pairs`` (a, b) that whole outlines don't rule out."""
+def _may_be_similar(a: str, b: str, percent: int) -> Column:
+    """A quick test of the coarsest outlines."""
+    return _allows(a, b, sum(F.bit_count(F.get(f"{a}.outline", F.lit(k)).bitwiseXOR(F.get(f"{b}.outline", F.lit(k))))
+                             for k in range(OUTLINE_WORDS)), percent)
+
+
+def _may_be_similar_in_detail(a: str, b: str, percent: int) -> Column:
+    """A test of the finest outlines that both sets have."""
+    length = F.least(F.size(f"{a}.outline"), F.size(f"{b}.outline"))
+    before = ((length - OUTLINE_WORDS) / FINER).cast("int")  # words of all coarser ones
+    finest = [F.slice(f"{side}.outline", before + 1, length - before) for side in (a, b)]
+    differing = F.aggregate(F.zip_with(*finest, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
+    return _allows(a, b, differing, percent)
+
+
+def _worth_reading(pairs: DataFrame, sizes: DataFrame, repeated: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` (a, b), a written table, that outlines don't rule out."""
+    sets = _sets(sizes, pairs.select(F.col("a").alias("id")).union(pairs.select("b")), repeated)
     both = (pairs.join(sets.select(F.col("id").alias("a"), F.struct("size", "outline").alias("first")), "a", "left")
             .join(sets.select(F.col("id").alias("b"), F.struct("size", "outline").alias("second")), "b", "left"))
-    return both.where(_may_be_similar("first", "second", percent)
-                      & _may_be_similar("first", "second", percent, OUTLINE_WORDS, FINE_WORDS)).select("a", "b")
+    return both.where(_may_be_similar_in_detail("first", "second", percent)).select("a", "b")
 
 
 def _apart(shared: DataFrame, found: DataFrame) -> DataFrame:
@@ -285,16 +307,22 @@ def _apart(shared: DataFrame, found: DataFrame) -> DataFrame:
     return placed.join(spread.select("signature"), "signature")
 
 
-def _open_pairs(shared: DataFrame, sets: DataFrame, found: DataFrame, level: Column, number: int, percent: int) -> DataFrame:
+def _open_pairs(apart: DataFrame, sets: DataFrame, level: Column, number: int, last: int, percent: int) -> DataFrame:
     """Pairs (a, b) from different components that share a signature, where ``a`` leads in round ``number`` and ``b`` not before.
 
     Pairs whose outlines show that they can't be similar are left out.
     """
-    rows = _apart(shared, found).withColumn("level", level).where(F.col("level") >= number).join(
-        sets.withColumn("outline", F.slice("outline", 1, OUTLINE_WORDS)), "id", "left")
-    a, b = rows.where(F.col("level") == number).alias("a"), rows.alias("b")
+    rows = apart.withColumn("level", level).where(F.col("level") >= number)
+    if number < last:  # few lead, and only their signatures matter
+        rows = rows.join(rows.where(F.col("level") == number).select("signature"), "signature", "left_semi")
+    rows = rows.join(sets, "id", "left")
+    new = F.col("a.id") < F.col("b.id")
+    if number < last:
+        a, b, new = rows.where(F.col("level") == number).alias("a"), rows.alias("b"), new | (F.col("b.level") > number)
+    else:  # all that are left lead, so both sides are the same rows, shuffled once
+        a, b = rows.alias("a"), rows.alias("b")
     return (a.join(b, (F.col("a.signature") == F.col("b.signature")) & (F.col("a.component") != F.col("b.component"))
-                   & (F.col("a.excess") + F.col("b.excess") <= 0) & ((F.col("b.level") > number) | (F.col("a.id") < F.col("b.id")))
+                   & (F.col("a.excess") + F.col("b.excess") <= 0) & new
                    & _may_be_similar("a", "b", percent))
             .select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct())
 
@@ -359,25 +387,27 @@ def similar_documents(df: DataFrame, folder: str, text: str = "text", doc_id: st
     pairs = (shared.join(leaders, "signature").select(F.least("leader", "id").alias("a"), F.greatest("leader", "id").alias("b"))
              .where("a <> b").distinct())
     pairs = kept("met", pairs.join(same, ["a", "b"], "left_anti"))
-    sets = kept("sets", _sets(sizes, pairs.select(F.col("a").alias("id")).union(pairs.select("b")), repeated))
-    pairs = kept("pairs", _worth_reading(pairs, sets, percent))
+    pairs = kept("pairs", _worth_reading(pairs, sizes, repeated, percent))
     links = kept("links", _compare(rows, pairs, percent).union(same))
     found = kept("found", connected_components(links, f"{folder}/components"))
 
     # In each round more documents lead, and those that a link has connected by then are not compared any more.  Components only grow, so
     # a signature that stands in one of them is settled for good.
-    shared = kept("apart", _apart(shared, found).drop("component"))
-    sets = kept("sets-apart", _sets(sizes, shared.select("id"), repeated))
-    largest = shared.groupBy("signature").count().agg(F.max("count")).head()[0] or 1
+    apart = kept("apart", _apart(shared, found))
+    sets = kept("sets", _sets(sizes, apart.select("id"), repeated).withColumn("outline", F.slice("outline", 1, OUTLINE_WORDS)))
+    largest = apart.groupBy("signature").count().agg(F.max("count")).head()[0] or 1
     last = math.ceil(math.log(largest, MORE_LEADERS))
     chance = (F.pmod(F.xxhash64("id"), F.lit(1 << 30)) + 1) / (1 << 30)
     level = F.greatest(F.lit(0), last + F.ceil(F.log(float(MORE_LEADERS), chance)))
     for number in range(last + 1):
-        across = _open_pairs(shared, sets, found, level, number, percent)
+        across = _open_pairs(apart, sets, level, number, last, percent)
         either = pairs.union(pairs.select("b", "a"))
-        rest = kept(f"pairs-{number}", _worth_reading(across.join(either, ["a", "b"], "left_anti"), sets, percent))
+        met = kept(f"met-{number}", across.join(either, ["a", "b"], "left_anti"))
+        rest = kept(f"pairs-{number}", _worth_reading(met, sizes, repeated, percent))
         more = kept(f"links-{number}", _compare(rows, rest, percent))
         if more.head(1):
             stars = found.select(F.col("component").alias("a"), F.col("id").alias("b"))
             found = kept(f"found-{number}", connected_components(stars.union(more), f"{folder}/components-{number}"))
+            if number < last:
+                apart = kept(f"apart-{number}", _apart(apart.drop("component"), found))
     return sizes.join(found, "id", "left").select("id", "n_shingles", F.coalesce("component", "id").alias("component_id"))
