@@ -9,17 +9,17 @@ from pyspark.sql import functions as F
 from chemsift.functions.status import is_success
 from chemsift.operators.analytics import store_dedup
 from chemsift.operators.correlation import property_matrix
-from chemsift.operators.prepare import distinct_atoms
+from chemsift.operators.prepare import distinct_atoms, molecule_key
 
 
 def compositions(atoms: DataFrame, elements: DataFrame) -> DataFrame:
-    """(smiles, atom_count, shares) of molecules whose atoms are all of known elements; a share is (element, share of the atoms)."""
+    """(molecule, atom_count, shares) of molecules whose atoms are all of known elements; a share is (element, share of the atoms)."""
     known = F.broadcast(elements.select("atomic_number", F.lit(True).alias("known")))
-    counts = distinct_atoms(atoms).groupBy("smiles", "atomic_number").agg(F.count(F.lit(1)).alias("n")).join(known, "atomic_number", "left")
-    whole = counts.groupBy("smiles").agg(F.sum("n").alias("atom_count"), F.count_if(F.col("known").isNull()).alias("unknown"),
+    counts = distinct_atoms(atoms).groupBy("molecule", "atomic_number").agg(F.count(F.lit(1)).alias("n")).join(known, "atomic_number", "left")
+    whole = counts.groupBy("molecule").agg(F.sum("n").alias("atom_count"), F.count_if(F.col("known").isNull()).alias("unknown"),
                                          F.collect_list(F.struct(F.col("atomic_number").alias("element"), "n")).alias("counts"))
     shares = F.transform("counts", lambda x: F.struct(x["element"].alias("element"), (x["n"] / F.col("atom_count")).alias("share")))
-    return whole.where("unknown = 0").select("smiles", "atom_count", shares.alias("shares"))
+    return whole.where("unknown = 0").select("molecule", "atom_count", shares.alias("shares"))
 
 
 def composition_energies(calcs: DataFrame, props: DataFrame, atoms: DataFrame, elements: DataFrame, calc_type: str = "dft") -> DataFrame:
@@ -30,8 +30,8 @@ def composition_energies(calcs: DataFrame, props: DataFrame, atoms: DataFrame, e
     for example if two elements always come in the same ratio, the fitted values are the same for all.
     """
     energies = property_matrix(props, ["total_energy"]).where(F.col("id").isNotNull() & (F.abs("total_energy") < float("inf")))
-    done = store_dedup(calcs).where((F.col("calculation_type") == calc_type) & is_success(F.col("status"))).select("id", "smiles")
-    cases = (done.join(energies, "id").join(compositions(atoms, elements), "smiles")
+    done = store_dedup(calcs).where((F.col("calculation_type") == calc_type) & is_success(F.col("status"))).select("id", "smiles", molecule_key("smiles").alias("molecule"))
+    cases = (done.join(energies, "id").join(compositions(atoms, elements), "molecule")
              .select("id", "smiles", "atom_count", (F.col("total_energy") / F.col("atom_count")).alias("energy_per_atom"), "shares"))
 
     one = cases.select("energy_per_atom", "shares", F.explode("shares").alias("a"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chemsift.operators.prepare import distinct_atoms
+from chemsift.operators.prepare import distinct_atoms, with_smiles
 
 AXES = ("x", "y", "z")
 
@@ -20,7 +20,7 @@ def close_contacts(atoms: DataFrame, limit: float = 0.5) -> DataFrame:
     if not limit > 0:
         raise ValueError("the limit must be greater than 0")
     width = limit * (1 + 1e-6)
-    a = distinct_atoms(atoms).select("smiles", *[F.col(c).cast("double").alias(c) for c in AXES])
+    a = with_smiles(distinct_atoms(atoms), atoms).select("smiles", *[F.col(c).cast("double").alias(c) for c in AXES])
     for c in AXES:
         a = a.where(F.abs(c) < float("inf"))  # neither NULL nor NaN, too
     # Adding 0.0 makes one place of 0.0 and -0.0.

@@ -94,3 +94,20 @@ def test_record_submissions_truncates_and_skips_refused(spark):
                                 el, acks).collect()
     assert [(r.id, r.status, r.submission_time, r.formula) for r in rows] == [
         ("j0", "SUBMITTED", dt.datetime(2026, 1, 1, 0, 0, 1), None)]
+
+
+def _plan(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_requests_of_a_large_molecule_are_put_together_last(spark):
+    el = spark.createDataFrame(ELEMENTS, schemas.ELEMENTS)
+    long, n = "C" * 300, P.ATOM_CHUNK + 3
+    atoms = _atoms(spark, {long: [6] * n, "O": [8]})
+    mols = spark.createDataFrame([(0, "f", long), (1, "f", "O"), (2, "f", long), (2, "f", long), (3, "f", "N")], schemas.MOLECULE_LINES).withColumnRenamed("line", "smiles")
+    st = spark.createDataFrame([(long, "i"), ("O", None), ("N", None)], schemas.STRUCTURES)
+    reqs = P.build_requests(mols, st, atoms, el)
+    got = [(r.seq, r.smiles, len(r.elements), [p[0] for p in r.positions] == list(range(len(r.positions))), r.formula) for r in reqs.orderBy("seq").collect()]
+    assert got == [(0, long, n, True, f"C{n}"), (1, "O", 1, True, "O"), (2, long, n, True, f"C{n}"), (2, long, n, True, f"C{n}"), (3, "N", 0, True, None)]
+    plan = _plan(reqs)
+    assert plan.index("Aggregate") < plan.index("Join")  # no join gets whole molecules
