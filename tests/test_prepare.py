@@ -111,3 +111,17 @@ def test_requests_of_a_large_molecule_are_put_together_last(spark):
     assert got == [(0, long, n, True, f"C{n}"), (1, "O", 1, True, "O"), (2, long, n, True, f"C{n}"), (2, long, n, True, f"C{n}"), (3, "N", 0, True, None)]
     plan = _plan(reqs)
     assert plan.index("Aggregate") < plan.index("Join")  # no join gets whole molecules
+
+
+def test_request_text_is_put_together_last(spark):
+    import json
+    el = spark.createDataFrame(ELEMENTS, schemas.ELEMENTS)
+    n = P.ATOM_CHUNK + 3
+    lines = spark.createDataFrame([(0, "f", "big"), (1, "f", "none")], schemas.MOLECULE_LINES)
+    st = spark.createDataFrame([("big", "i"), ("none", None)], schemas.STRUCTURES)
+    docs = P.submit_requests(lines, st, _atoms(spark, {"big": [6] * (n - 1) + [0]}), el)
+    big, none = [json.loads(r.request_json) for r in docs.orderBy("seq").collect()]
+    assert big["molecule"] == {"elements": ["C"] * (n - 1) + [None], "positions": [[float(i), 0.0, 1.0] for i in range(n - 1)] + [None], "lattice": None}
+    assert none["molecule"] == {"elements": [], "positions": [], "lattice": None}
+    plan = _plan(docs)
+    assert plan.index("Aggregate") < plan.index("Join")
