@@ -150,3 +150,22 @@ def test_outcome_of_every_listed_molecule(spark, small_folder):
 def test_replayed_batch_leaves_the_history_as_it_is(spark, small_folder):
     found = screening.store_snapshot_history(spark, small_folder, batches=3)
     assert rows(found, "version") == [(0, 2, 0, 1), (1, 2, 0, 1), (2, 2, 0, 0), (3, 2, 0, 0)]
+
+
+def small_campaign(spark, folder):
+    """Tables of two listed molecules, of which one has a structure; the others are empty."""
+    long = "C" * 100
+    filled = {"molecule_lines": [(0, "f", long), (1, "f", "N"), (2, "f", long)], "structures": [(long, "i")], "elements": [(6, "C", 12.0)],
+              "atoms": [(long, k, 6, float(k), 0.0, 0.0) for k in range(3)]}
+    for name, schema in schemas.TABLES.items():
+        spark.createDataFrame(filled.get(name, []), schema).write.parquet(f"{folder}/{name}.parquet")
+    return long
+
+
+def test_screening_writes_each_request_once(spark, tmp_path, monkeypatch):
+    small_campaign(spark, tmp_path)
+    monkeypatch.setattr(screening, "run_dir", lambda *_: str(tmp_path / "run"))
+    assert screening.run_screening(spark, str(tmp_path)).count() == 0
+    assert not (tmp_path / "run/requests").exists()
+    assert rows(spark.read.parquet(str(tmp_path / "run/outbox")).select("seq"), "seq") == [(0,), (2,)]
+    assert rows(spark.read.parquet(str(tmp_path / "run/rejected")).select("seq", "reason"), "seq") == [(1, "no prepared structure")]
