@@ -5,39 +5,43 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chemsift.operators.prepare import distinct_atoms, with_smiles
+from chemsift.operators.prepare import distinct_atoms, spread, with_smiles
 
 AXES = ("x", "y", "z")
 
+#: The width of a block of space, in times the limit.
+BLOCK = 16
+
 
 def close_contacts(atoms: DataFrame, limit: float = 0.5) -> DataFrame:
     """Molecules with atoms closer together than ``limit`` Angstrom: smiles, contacts (pairs of atoms) and min_distance.
 
-    Space is divided into cells a little wider than ``limit``, so an atom meets only those of its own and the adjacent cells, and a very
-    large molecule is spread over many tasks.  Atoms at the same place are counted together: they are all in contact, however many.
-    Atoms without a finite position are left out.
+    Space is divided into blocks many times as wide as ``limit``, so a very large molecule is spread over many tasks.  An atom is sent to its own
+    block, and to those below it that it is near enough to for a contact.  In a block, atoms are in the order of x, and each meets those that follow
+    within ``limit``.  Atoms at the same place are counted together: they are all in contact, however many.  Atoms without a finite position are left out.
     """
     if not limit > 0:
         raise ValueError("the limit must be greater than 0")
-    width = limit * (1 + 1e-6)
-    a = with_smiles(distinct_atoms(atoms), atoms).select("smiles", *[F.col(c).cast("double").alias(c) for c in AXES])
+    reach, width = limit * (1 + 1e-6), limit * BLOCK
+    a = distinct_atoms(atoms)
     for c in AXES:
         a = a.where(F.abs(c) < float("inf"))  # neither NULL nor NaN, too
     # Adding 0.0 makes one place of 0.0 and -0.0.
-    places = a.groupBy("smiles", *[(F.col(c) + 0.0).alias(c) for c in AXES]).agg(F.count(F.lit(1)).alias("n"))
-    places = places.select("*", *[F.floor(F.col(c) / width).cast("double").alias(f"cell_{c}") for c in AXES])
-    cells = [f"cell_{c}" for c in AXES]
-
-    # Each place looks into half of the cells around it, so each pair of cells meets once.
-    around = [(i, j, k) for i in (-1, 0, 1) for j in (-1, 0, 1) for k in (-1, 0, 1) if (i, j, k) >= (0, 0, 0)]
-    offsets = F.array(*[F.struct(*[F.lit(float(v)).alias(c) for v, c in zip(offset, AXES)]) for offset in around])
-    looking = (places.select("smiles", "n", *AXES, *cells, F.explode(offsets).alias("offset"))
-               .select("smiles", F.col("n").alias("_n"), *[F.col(c).alias(f"_{c}") for c in AXES],
-                       *[(F.col(f"cell_{c}") + F.col(f"offset.{c}")).alias(f"cell_{c}") for c in AXES],
-                       F.forall(F.array(*[F.col(f"offset.{c}") for c in AXES]), lambda v: v == 0).alias("own")))
-    distance = F.sqrt(sum((F.col(c) - F.col(f"_{c}")) * (F.col(c) - F.col(f"_{c}")) for c in AXES))
-    apart = (looking.join(places, ["smiles", *cells])
-             .where(~F.col("own") | (F.struct(*AXES) > F.struct(*[f"_{c}" for c in AXES])))
-             .select("smiles", distance.alias("distance"), (F.col("n") * F.col("_n")).alias("pairs")).where(F.col("distance") < limit))
-    together = places.where("n > 1").select("smiles", F.lit(0.0).alias("distance"), F.expr("n * (n - 1) div 2").alias("pairs"))
-    return apart.union(together).groupBy("smiles").agg(F.sum("pairs").alias("contacts"), F.min("distance").alias("min_distance"))
+    a = a.select("molecule", *[(F.col(c).cast("double") + 0.0).alias(c) for c in AXES])
+    for c in AXES:
+        a = a.withColumn(f"block_{c}", F.explode(F.array_distinct(F.array(F.floor(F.col(c) / width), F.floor((F.col(c) - reach) / width)))))
+    block = ["molecule", *[f"block_{c}" for c in AXES]]
+    places = spread(a, *block).groupBy(*block, *AXES).agg(F.count(F.lit(1)).alias("n"))
+
+    near = F.expr(f"collect_list(struct(x, y, z, n)) OVER (PARTITION BY {', '.join(block)} ORDER BY x RANGE BETWEEN CURRENT ROW AND {reach!r}D FOLLOWING)")
+    pairs = places.withColumn("near", near).withColumn("other", F.explode("near"))
+    here, there = F.struct(*AXES), F.struct(*[F.col(f"other.{c}").alias(c) for c in AXES])
+    # Two atoms may meet in several blocks; the least one that either is in counts.
+    for c in AXES:
+        pairs = pairs.where(F.floor(F.least(F.col(c), F.col(f"other.{c}")) / width) == F.col(f"block_{c}"))
+    distance = F.sqrt(sum((F.col(c) - F.col(f"other.{c}")) * (F.col(c) - F.col(f"other.{c}")) for c in AXES))
+    contacts = (pairs.where(here <= there)
+                .select("molecule", distance.alias("distance"), F.when(here == there, F.expr("n * (n - 1) div 2")).otherwise(F.col("n") * F.col("other.n")).alias("pairs"))
+                .where((F.col("distance") < limit) & (F.col("pairs") > 0)))
+    found = contacts.groupBy("molecule").agg(F.sum("pairs").alias("contacts"), F.min("distance").alias("min_distance"))
+    return with_smiles(found, atoms).select("smiles", "contacts", "min_distance")

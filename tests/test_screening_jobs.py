@@ -152,6 +152,17 @@ def test_replayed_batch_leaves_the_history_as_it_is(spark, small_folder):
     assert rows(found, "version") == [(0, 2, 0, 1), (1, 2, 0, 1), (2, 2, 0, 0), (3, 2, 0, 0)]
 
 
+def test_close_contacts_across_blocks_without_a_join_of_atoms(spark):
+    random.seed(5)
+    long = "C" * 200
+    atoms = [(long, k, 6, *(random.uniform(-1, 1) for _ in range(3))) for k in range(600)]
+    want = [d for (*_, a, b, c), (*_, x, y, z) in itertools.combinations(atoms, 2)
+            if (d := math.dist(np.float32([a, b, c]).astype(float), np.float32([x, y, z]).astype(float))) < 0.04]
+    found = close_contacts(atoms_frame(spark, atoms), 0.04)
+    assert rows(found, "smiles") == [(long, len(want), pytest.approx(min(want)))] and len(want) > 3
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Join") == 1  # that of the long SMILES
+
+
 def small_campaign(spark, folder):
     """Tables of two listed molecules, of which one has a structure; the others are empty."""
     long = "C" * 100
