@@ -125,3 +125,14 @@ def test_request_text_is_put_together_last(spark):
     assert none["molecule"] == {"elements": [], "positions": [], "lattice": None}
     plan = _plan(docs)
     assert plan.index("Aggregate") < plan.index("Join")
+
+
+def test_atoms_of_long_smiles_have_short_keys(spark):
+    el = spark.createDataFrame(ELEMENTS, schemas.ELEMENTS)
+    names = ["C" * 63, "C" * 64, "C" * 1000, "C" * 999 + "N"]
+    atoms = _atoms(spark, {s: [6] * (k + 1) for k, s in enumerate(names)})
+    assert {len(r.molecule) for r in P.distinct_atoms(atoms).collect()} == {63, 64}
+    calcs = spark.createDataFrame([(str(k), s, None, "C4", "dft", None, None, None) for k, s in enumerate(names)], schemas.CALCULATIONS)
+    got = {(r.id, r.smiles, r.atoms_formula) for r in P.formula_mismatch(calcs, atoms, el).collect()}
+    assert got == {("0", names[0], "C"), ("1", names[1], "C2"), ("2", names[2], "C3")}
+    assert {r.smiles for r in P.assemble_molecules(atoms, el).collect()} == set(names)
