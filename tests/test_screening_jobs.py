@@ -180,3 +180,12 @@ def test_screening_writes_each_request_once(spark, tmp_path, monkeypatch):
     assert not (tmp_path / "run/requests").exists()
     assert rows(spark.read.parquet(str(tmp_path / "run/outbox")).select("seq"), "seq") == [(0,), (2,)]
     assert rows(spark.read.parquet(str(tmp_path / "run/rejected")).select("seq", "reason"), "seq") == [(1, "no prepared structure")]
+
+
+def test_new_molecules_with_long_smiles_are_requested_by_short_keys(spark, tmp_path, monkeypatch):
+    long = small_campaign(spark, tmp_path)
+    written = []
+    monkeypatch.setattr(screening, "materialize", lambda df, path: written.append(df) or df)
+    got = screening.submit_new_molecules(spark, str(tmp_path)).collect()
+    assert [(r.seq, r.smiles, r.elements, r.formula) for r in got] == [(0, long, ["C"] * 3, "C3")]
+    assert "sha2(" in written[0]._jdf.queryExecution().optimizedPlan().toString()
