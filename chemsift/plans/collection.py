@@ -18,7 +18,7 @@ from chemsift.session import run_dir
 from chemsift.sources.outputs import materialize, write_archive
 from chemsift.sources.queue import read_pending as _read_pending
 from chemsift.sources.queue import write_pending as _write_pending
-from chemsift.sources.files import read_result_folder
+from chemsift.sources.files import read_result_folder, small_files
 from chemsift.sources.store import Store, init_store, open_store
 from chemsift.sources.tables import Tables, table_path
 
@@ -200,7 +200,8 @@ def rebuild_store(spark: SparkSession, folder: str) -> DataFrame:
     Returns the calculations with the number of each one's properties.  Files that cannot be loaded go to a quarantine table.
     """
     out = run_dir(spark, "rebuild_store")
-    docs = materialize(I.file_documents(read_result_folder(spark, folder)), f"{out}/documents")
+    with small_files(spark):
+        docs = materialize(I.file_documents(read_result_folder(spark, folder)), f"{out}/documents")
     materialize(I.result_file_rejects(docs), f"{out}/quarantine")
     init_store(spark, f"{out}/store")
     calcs, props = load_documents(open_store(spark, f"{out}/store"), docs, 1)

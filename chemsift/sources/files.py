@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -42,3 +45,15 @@ def read_result_folder(spark: SparkSession, folder: str) -> DataFrame:
     """
     files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
     return files.select(_path_below(spark, folder).alias("path"), F.lit(None).cast("timestamp_ntz").alias("modified_at"), F.col("value").alias("content"))
+
+
+@contextmanager
+def small_files(spark: SparkSession, cost: str = "64k") -> Iterator[None]:
+    """While it lasts, tasks read files by the thousand: Spark counts 4 MB for opening one, which gives a task only about thirty."""
+    setting = "spark.sql.files.openCostInBytes"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, cost)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)

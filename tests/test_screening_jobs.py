@@ -13,7 +13,7 @@ from chemsift.operators.composition import composition_energies
 from chemsift.operators.geometry import close_contacts
 from chemsift.operators.pareto import pareto_candidates
 from chemsift.plans import collection, screening
-from chemsift.sources.files import read_result_folder, read_smiles_folder
+from chemsift.sources.files import read_result_folder, read_smiles_folder, small_files
 
 
 def rows(df, *order):
@@ -189,3 +189,12 @@ def test_new_molecules_with_long_smiles_are_requested_by_short_keys(spark, tmp_p
     got = screening.submit_new_molecules(spark, str(tmp_path)).collect()
     assert [(r.seq, r.smiles, r.elements, r.formula) for r in got] == [(0, long, ["C"] * 3, "C3")]
     assert "sha2(" in written[0]._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_small_files_share_tasks(spark, tmp_path):
+    for k in range(200):
+        (tmp_path / f"{k}.json").write_text("{}")
+    before = spark.conf.get("spark.sql.files.openCostInBytes")
+    with small_files(spark):
+        assert read_result_folder(spark, str(tmp_path)).rdd.getNumPartitions() <= 5
+    assert spark.conf.get("spark.sql.files.openCostInBytes") == before
