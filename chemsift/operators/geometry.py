@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chemsift.operators.prepare import distinct_atoms, spread, with_smiles
+from chemsift.operators.prepare import distinct_atoms, tasks_for, with_smiles
 
 AXES = ("x", "y", "z")
 
@@ -23,7 +23,8 @@ def close_contacts(atoms: DataFrame, limit: float = 0.5) -> DataFrame:
     if not limit > 0:
         raise ValueError("the limit must be greater than 0")
     reach, width = limit * (1 + 1e-6), limit * BLOCK
-    a = distinct_atoms(atoms)
+    tasks = tasks_for(atoms)
+    a = distinct_atoms(atoms, tasks)
     for c in AXES:
         a = a.where(F.abs(c) < float("inf"))  # neither NULL nor NaN, too
     # Adding 0.0 makes one place of 0.0 and -0.0.
@@ -31,7 +32,7 @@ def close_contacts(atoms: DataFrame, limit: float = 0.5) -> DataFrame:
     for c in AXES:
         a = a.withColumn(f"block_{c}", F.explode(F.array_distinct(F.array(F.floor(F.col(c) / width), F.floor((F.col(c) - reach) / width)))))
     block = ["molecule", *[f"block_{c}" for c in AXES]]
-    places = spread(a, *block).groupBy(*block, *AXES).agg(F.count(F.lit(1)).alias("n"))
+    places = a.repartition(tasks, *block).groupBy(*block, *AXES).agg(F.count(F.lit(1)).alias("n"))
 
     near = F.expr(f"collect_list(struct(x, y, z, n)) OVER (PARTITION BY {', '.join(block)} ORDER BY x RANGE BETWEEN CURRENT ROW AND {reach!r}D FOLLOWING)")
     pairs = places.withColumn("near", near).withColumn("other", F.explode("near"))

@@ -27,6 +27,9 @@ MD_PARAMETERS = {"ensemble": "NVT", "temperature": 300.0, "steps": 1000, "timest
 # very large molecule is sorted by many tasks before its chunks are joined.
 ATOM_CHUNK = 4096
 
+# Atoms dealt to one task on average; more would take too much of its memory at once.
+ATOMS_TOGETHER = 1 << 18
+
 # A SMILES of at least this many bytes is replaced by its digest in keys; digests have as many.
 LONG_SMILES = 64
 
@@ -63,23 +66,24 @@ def molecule_key(smiles: Column | str) -> Column:
     return F.when(F.octet_length(smiles) < LONG_SMILES, F.col(smiles) if isinstance(smiles, str) else smiles).otherwise(F.sha2(smiles, 256))
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """``rows`` dealt out by ``keys`` to all shuffle partitions.
+def tasks_for(atoms: DataFrame) -> int:
+    """Among how many tasks to deal out ``atoms``: all shuffle partitions, and more for a large table, so that a task's share stays bounded.
 
     Atoms compress so well that Spark would else join many partitions to one, whose groups then don't fit into a task's memory.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return max(int(atoms.sparkSession.conf.get("spark.sql.shuffle.partitions")), atoms.count() // ATOMS_TOGETHER + 1)
 
 
-def distinct_atoms(atoms: DataFrame) -> DataFrame:
+def distinct_atoms(atoms: DataFrame, tasks: int | None = None) -> DataFrame:
     """One row per (molecule, atom_index), with the ``chunk`` that the index is in; rows equal on those two are exact copies.
 
-    ``molecule`` is the :func:`molecule_key`.  Rows are dealt out by molecule and chunk, so what is grouped by these stays where it is.
+    ``molecule`` is the :func:`molecule_key`.  Rows are dealt out by molecule and chunk, so what is grouped by these stays where it is; ``tasks``
+    is :func:`tasks_for` these atoms, where that is known already.
     """
     known = atoms.filter(F.col("smiles").isNotNull() & F.col("atom_index").isNotNull())
     keyed = known.select(molecule_key("smiles").alias("molecule"), F.floor(F.col("atom_index") / F.lit(ATOM_CHUNK)).alias("chunk"),
                          "atom_index", "atomic_number", "x", "y", "z")
-    return spread(keyed, "molecule", "chunk").dropDuplicates(["molecule", "chunk", "atom_index"])
+    return keyed.repartition(tasks or tasks_for(atoms), "molecule", "chunk").dropDuplicates(["molecule", "chunk", "atom_index"])
 
 
 def with_smiles(rows: DataFrame, atoms: DataFrame) -> DataFrame:
@@ -139,8 +143,9 @@ def _formulas(atoms: DataFrame, elements: DataFrame) -> DataFrame:
     Atoms are counted per (molecule, element) first, so the per-molecule lists
     hold one entry per element however large the molecule is.
     """
-    per_chunk = distinct_atoms(atoms).groupBy("molecule", "chunk", "atomic_number").agg(F.count(F.lit(1)).alias("n"))
-    per_el = _with_symbols(per_chunk, elements).groupBy("molecule", "symbol").agg(F.sum("n").alias("n"))
+    tasks = tasks_for(atoms)
+    per_chunk = distinct_atoms(atoms, tasks).groupBy("molecule", "chunk", "atomic_number").agg(F.count(F.lit(1)).alias("n"))
+    per_el = _with_symbols(per_chunk, elements).repartition(tasks, "molecule").groupBy("molecule", "symbol").agg(F.sum("n").alias("n"))
     per_mol = per_el.groupBy("molecule").agg(
         F.collect_list(F.when(F.col("symbol").isNotNull(), F.struct("symbol", "n"))).alias("_els"),
         F.sum("n").cast("long").alias("atom_count"),

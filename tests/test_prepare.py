@@ -136,3 +136,14 @@ def test_atoms_of_long_smiles_have_short_keys(spark):
     got = {(r.id, r.smiles, r.atoms_formula) for r in P.formula_mismatch(calcs, atoms, el).collect()}
     assert got == {("0", names[0], "C"), ("1", names[1], "C2"), ("2", names[2], "C3")}
     assert {r.smiles for r in P.assemble_molecules(atoms, el).collect()} == set(names)
+
+
+def test_many_atoms_are_dealt_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(P, "ATOMS_TOGETHER", 10)
+    el = spark.createDataFrame(ELEMENTS, schemas.ELEMENTS)
+    atoms = _atoms(spark, {f"m{k}": [6, 1, 1, 1, 1] for k in range(200)})
+    assert P.distinct_atoms(atoms).rdd.getNumPartitions() == 101
+    calcs = spark.createDataFrame([(str(k), f"m{k}", None, "CH4" if k else "C", "dft", None, None, None) for k in range(200)], schemas.CALCULATIONS)
+    wrong = P.formula_mismatch(calcs, atoms, el)
+    assert [tuple(r) for r in wrong.collect()] == [("0", "m0", "C", "CH4")]
+    assert all("hashpartitioning(molecule" not in line or ", 101)" in line for line in _plan(wrong).splitlines())
