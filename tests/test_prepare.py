@@ -146,4 +146,8 @@ def test_many_atoms_are_dealt_to_more_tasks(spark, monkeypatch):
     calcs = spark.createDataFrame([(str(k), f"m{k}", None, "CH4" if k else "C", "dft", None, None, None) for k in range(200)], schemas.CALCULATIONS)
     wrong = P.formula_mismatch(calcs, atoms, el)
     assert [tuple(r) for r in wrong.collect()] == [("0", "m0", "C", "CH4")]
-    assert all("hashpartitioning(molecule" not in line or ", 101)" in line for line in _plan(wrong).splitlines())
+    lines = spark.createDataFrame([(0, "f", "m0")], schemas.MOLECULE_LINES)
+    requests = P.build_requests(P.read_molecule_list(lines), spark.createDataFrame([("m0", "i")], schemas.STRUCTURES), atoms, el)
+    assert [r.elements for r in requests.collect()] == [["C", "H", "H", "H", "H"]]
+    for df in (wrong, requests):
+        assert {line.rsplit(", ", 1)[1] for line in _plan(df).splitlines() if "RepartitionByExpression" in line} == {"101"}
