@@ -16,7 +16,7 @@ most dissimilar pairs before their texts are read.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -44,8 +44,8 @@ MORE_LEADERS = 16
 #: Bits of a shingle's hash that choose the place where it is counted.
 COUNTED_BITS = 18
 COUNTED_TOGETHER = 1 << 8
-#: Shingles counted, or signatures packed, at a time.
-STRETCH = 1_000_000
+#: Shingles counted, or signatures packed, at a time.  Packing takes about a hundred bytes of a task's memory for each.
+STRETCH = 200_000
 #: The lowest bits of a signature name its bucket; only its highest bytes travel.
 SENT_BYTES = 5
 MOST_BUCKETS = 1 << 24
@@ -206,6 +206,25 @@ def _pack(signature: np.ndarray, ids: np.ndarray, excess: np.ndarray, buckets: i
     return pa.RecordBatch.from_pylist(rows, PACKED)
 
 
+def _pack_stretches(signed: Iterable[tuple[int, np.ndarray, np.ndarray]], buckets: int, spare: int) -> Iterator[pa.RecordBatch]:
+    """Packs the signatures of documents (id, signatures, excess), which are held for one stretch at a time."""
+    low, waiting, size = np.uint64(MOST_BUCKETS - 1), [], 0
+
+    def packed() -> pa.RecordBatch:
+        signature, ids, excess = map(np.concatenate, zip(*waiting))
+        return _pack(signature & ~low | (signature & low) % np.uint64(buckets), ids, excess, buckets, spare % buckets)
+
+    for number, values, excess in signed:
+        if len(values):
+            waiting.append((values, np.full(len(values), number), excess))
+            size += len(values)
+        if size > STRETCH:
+            yield packed()
+            waiting, size, spare = [], 0, spare + 1
+    if waiting:
+        yield packed()
+
+
 def _unpack(table: pa.Table) -> pa.Table:
     """(signature, id, excess) of the settled rows, and of the others that share a signature with another row of the bucket."""
     parts = []
@@ -236,24 +255,9 @@ def _shared(df: DataFrame, seen: np.ndarray, percent: int) -> DataFrame:
     buckets = min(MOST_BUCKETS, 1 + int(seen.sum()) // SHINGLES_PER_BUCKET)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, size, spare = [], 0, TaskContext.get().partitionId()
-
-        def packed() -> pa.RecordBatch:
-            signature, ids, excess = map(np.concatenate, zip(*waiting))
-            low = np.uint64(MOST_BUCKETS - 1)
-            return _pack(signature & ~low | (signature & low) % np.uint64(buckets), ids, excess, buckets, spare % buckets)
-
-        for batch in batches:
-            for number, text in zip(batch["id"].to_pylist(), batch["text"]):
-                values, excess = signatures(shingle_set(text.as_py()), percent, shared.value)
-                if len(values):
-                    waiting.append((values, np.full(len(values), number), excess))
-                    size += len(values)
-                if size > STRETCH:
-                    yield packed()
-                    waiting, size, spare = [], 0, spare + 1
-        if waiting:
-            yield packed()
+        signed = ((number, *signatures(shingle_set(text.as_py()), percent, shared.value))
+                  for batch in batches for number, text in zip(batch["id"].to_pylist(), batch["text"]))
+        return _pack_stretches(signed, buckets, TaskContext.get().partitionId())
 
     return df.mapInArrow(sign, PACKED_DDL).groupBy("bucket", "settled").applyInArrow(_unpack, "signature bigint, id bigint, excess bigint")
 
